@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglayers.operators import layers, reports
+from loglayers.operators import clients, layers, reports, topk, traffic
 from loglayers.plans import pipeline
 from loglayers.session import checkpoint_root, use_utc
 from loglayers.sources import logs
@@ -84,3 +84,81 @@ def chronological_across_devices(spark: SparkSession, tables_dir: str) -> DataFr
 def hourly_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per hour and method as logged, from the raw rows."""
     return reports.hourly_method_counts(_load(spark, tables_dir, "raw_rows"))
+
+
+# ---------------------------------------------------------------- traffic analytics
+
+
+def hourly_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per hour and status class."""
+    return traffic.hourly_status_classes(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def hourly_bytes_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilobytes served per hour, with how many requests had a known size."""
+    return traffic.hourly_bytes_served(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def referrer_presence_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per hour and how many came with a referrer."""
+    return traffic.referrer_presence_hourly(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and exact distinct clients per day."""
+    return traffic.daily_distinct_clients(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def agent_token_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients per day and user-agent token."""
+    return traffic.agent_token_daily(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def client_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-client method counts and requests per day."""
+    return traffic.client_daily_activity(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def subnet_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily requests and clients per IPv4 /24 block."""
+    return traffic.subnet_daily_traffic(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def error_prone_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets with 20 or more requests and their server-error share."""
+    return traffic.error_prone_paths(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def dense_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free hourly series of requests, clients and methods."""
+    return traffic.dense_hourly_series(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def top_paths_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested targets of each day."""
+    return topk.top_paths_per_day(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def top_clients_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest clients of each hour."""
+    return topk.top_clients_per_hour(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def busiest_hour_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's busiest hour and its share of the client's traffic."""
+    return clients.busiest_hour_per_client(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def new_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, clients seen for the first time and returning ones."""
+    return clients.new_clients_per_day(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def client_traffic_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client hours far above the client's median hour."""
+    return clients.client_traffic_spikes(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client visits separated by more than thirty minutes of silence."""
+    return clients.client_sessions(_load(spark, tables_dir, "cleansed_rows"))

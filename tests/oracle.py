@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(value):
         return _norm(value.item())
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
+        return _dt.datetime(value.year, value.month, value.day)
     return value
 
 
