@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglayers.operators import clients, layers, reports, topk, traffic
-from loglayers.plans import pipeline
+from loglayers.operators import clients, layers, merge, quality, reports, topk, traffic
+from loglayers.plans import checks, pipeline
 from loglayers.session import checkpoint_root, use_utc
 from loglayers.sources import logs
 from loglayers.sources.tables import load_table
@@ -162,3 +162,72 @@ def client_traffic_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client visits separated by more than thirty minutes of silence."""
     return clients.client_sessions(_load(spark, tables_dir, "cleansed_rows"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def drop_reshipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per log-file line with its first arrival and number of copies."""
+    return quality.drop_reshipped_lines(_load(spark, tables_dir, "access_lines"))
+
+
+def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrived lines per file against the shipping manifest."""
+    return quality.file_manifest_check(_load(spark, tables_dir, "access_lines"), _load(spark, tables_dir, "log_files"))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write malformed lines to quarantine and valid ones to the raw table; return quarantine."""
+    publisher = warehouse(spark)
+    validated = quality.validate_lines(_load(spark, tables_dir, "access_lines"))
+    publisher.write(validated, "validated_lines_snapshot")
+    snapshot = publisher.read(spark, "validated_lines_snapshot")
+    publisher.write(quality.quarantined(snapshot), "quarantined_lines")
+    publisher.write(layers.raw_layer(quality.valid_fields(snapshot)), "raw_log_details_validated")
+    return publisher.read(spark, "quarantined_lines")
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log hour: lines, lines shipped over an hour late, largest delay."""
+    return quality.late_line_report(logs.parse_access_lines(_load(spark, tables_dir, "access_lines")))
+
+
+def utc_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and clients per true UTC hour, applying each line's zone."""
+    return quality.utc_hourly_report(logs.parse_access_lines(_load(spark, tables_dir, "access_lines")))
+
+
+def deduped_per_device_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-client hourly report counting each log-file line once."""
+    lines = quality.first_deliveries(_load(spark, tables_dir, "access_lines"))
+    raw = layers.raw_layer(logs.parse_access_lines(lines))
+    return reports.per_device_hourly(layers.cleansed_layer(raw))
+
+
+# ---------------------------------------------------------------- published reports
+
+
+def upsert_device_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge fresh per-client hourly counts into the published report and publish it."""
+    published = merge.latest_published(_load(spark, tables_dir, "device_hours"))
+    fresh = reports.per_device_counts(_load(spark, tables_dir, "cleansed_rows"))
+    publisher = warehouse(spark)
+    publisher.write(merge.upsert_counts(published, fresh), "log_per_device_details_merged")
+    return publisher.read(spark, "log_per_device_details_merged")
+
+
+def report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys added, removed or changed between the published report and fresh counts."""
+    old = merge.latest_published(_load(spark, tables_dir, "device_hours"))
+    new = reports.per_device_counts(_load(spark, tables_dir, "cleansed_rows"))
+    return merge.report_diff(old, new)
+
+
+def report_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the curated reports against their laws; fail the run if one breaks."""
+    cleansed = _load(spark, tables_dir, "cleansed_rows")
+    counts = reports.per_device_counts(cleansed)
+    per_device = reports.number_per_device(counts)
+    across = reports.number_across(reports.across_device_counts(counts))
+    return checks.enforce(checks.report_invariants(cleansed, per_device, across))
