@@ -9,12 +9,15 @@ Jobs that publish write below the session's checkpoint folder
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loglayers.operators import clients, layers, merge, quality, reports, topk, traffic
+from loglayers.operators import amplify, clients, layers, merge, quality, reports, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.session import checkpoint_root, use_utc
-from loglayers.sources import logs
+from loglayers.schemas import LOG_FIELDS
+from loglayers.sources import logs, sinks
 from loglayers.sources.tables import load_table
 
 
@@ -231,3 +234,55 @@ def report_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_device = reports.number_per_device(counts)
     across = reports.number_across(reports.across_device_counts(counts))
     return checks.enforce(checks.report_invariants(cleansed, per_device, across))
+
+
+# ---------------------------------------------------------------- amplifier
+
+# Seed rows are keyed in this order, so the key is stable from run to run.
+SEED_ORDER = ["log_file", "line_no", "shipped_at", "line"]
+
+
+def _keyed_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _load(spark, tables_dir, "access_lines")
+    parsed = logs.parse_lines(lines, "line", keep=SEED_ORDER)
+    return amplify.number_seed(parsed, SEED_ORDER)
+
+
+def _amplify_and_write(spark: SparkSession, tables_dir: str, factor: float, seed: int, strip: bool) -> DataFrame:
+    seeded = _keyed_seed(spark, tables_dir)
+    n = seeded.count()
+    out = amplify.amplify_log(seeded, math.ceil(factor * n), seed=seed, strip_referrer=strip)
+    publisher = warehouse(spark)
+    name = "amplified_log_stripped" if strip else "amplified_log"
+    publisher.write(out, name)
+    written = publisher.read(spark, name)
+    sinks.write_access_log(written.orderBy("gen", "src_row"), f"{publisher.root}/{name}_text", mode="append")
+    return written
+
+
+def amplify_access_log(spark: SparkSession, tables_dir: str, factor: float = 3.5, seed: int = 7) -> DataFrame:
+    """Grow the shipped log to ``factor`` times its size; append it as log text."""
+    return _amplify_and_write(spark, tables_dir, factor, seed, strip=False)
+
+
+def amplify_strip_referrer(spark: SparkSession, tables_dir: str, factor: float = 3.5, seed: int = 7) -> DataFrame:
+    """Amplify as ``amplify_access_log`` and strip %, -, | and , from picked referrers."""
+    return _amplify_and_write(spark, tables_dir, factor, seed, strip=True)
+
+
+def amplify_generation_profile(spark: SparkSession, tables_dir: str, factor: float = 3.5, seed: int = 7) -> DataFrame:
+    """Rows, newly picked rows and accumulated picks per generation of an amplified log."""
+    seeded = _keyed_seed(spark, tables_dir)
+    n = seeded.count()
+    out = amplify.amplify_log(seeded, math.ceil(factor * n), seed=seed)
+    return amplify.generation_profile(out, n)
+
+
+def amplified_logs_to_reports(spark: SparkSession, tables_dir: str, factor: float = 3.5, seed: int = 7) -> DataFrame:
+    """Amplify the shipped log and run it through every layer; return the all-client report."""
+    seeded = _keyed_seed(spark, tables_dir)
+    n = seeded.count()
+    out = amplify.amplify_log(seeded, math.ceil(factor * n), seed=seed)
+    publisher = pipeline.Publisher(root=f"{checkpoint_root(spark)}/loglayers/warehouse_amplified")
+    tables = pipeline.fields_to_reports(out.select(*LOG_FIELDS), publisher)
+    return tables["log_across_device_log_details"]

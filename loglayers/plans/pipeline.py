@@ -54,6 +54,12 @@ def publish_raw(access_lines: DataFrame, publisher: Publisher) -> DataFrame:
     return publisher.read(spark, RAW_TABLE)
 
 
+def publish_raw_from_fields(log: DataFrame, publisher: Publisher) -> DataFrame:
+    """Publish the raw table from already split log fields and return it as written."""
+    publisher.write(raw_layer(log), RAW_TABLE)
+    return publisher.read(log.sparkSession, RAW_TABLE)
+
+
 def publish_cleansed(raw: DataFrame, publisher: Publisher, **options) -> DataFrame:
     """Cleanse raw rows, publish the cleansed table and return it as written."""
     publisher.write(cleansed_layer(raw, **options), CLEANSED_TABLE)
@@ -84,7 +90,16 @@ def publish_curated(cleansed: DataFrame, publisher: Publisher) -> dict[str, Data
 
 def logs_to_reports(access_lines: DataFrame, publisher: Publisher) -> dict[str, DataFrame]:
     """The whole flow: shipped lines to the five published tables."""
-    raw = publish_raw(access_lines, publisher)
+    return raw_to_reports(publish_raw(access_lines, publisher), publisher)
+
+
+def fields_to_reports(log: DataFrame, publisher: Publisher) -> dict[str, DataFrame]:
+    """The whole flow from split log fields to the five published tables."""
+    return raw_to_reports(publish_raw_from_fields(log, publisher), publisher)
+
+
+def raw_to_reports(raw: DataFrame, publisher: Publisher) -> dict[str, DataFrame]:
+    """Cleansed, curated and both reports from a published raw table."""
     cleansed = publish_cleansed(raw, publisher)
     tables = publish_curated(cleansed, publisher)
     return {RAW_TABLE: raw, CLEANSED_TABLE: cleansed, **tables}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglayers.operators.layers import parse_lines
+
+__all__ = ["parse_access_lines", "parse_lines", "read_log_files", "read_log_lines"]
 from loglayers.schemas import LOG_FIELDS
 
 
