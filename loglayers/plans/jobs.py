@@ -10,14 +10,15 @@ Jobs that publish write below the session's checkpoint folder
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglayers.operators import amplify, clients, layers, merge, quality, reports, topk, traffic
 from loglayers.plans import checks, pipeline
-from loglayers.session import checkpoint_root, use_utc
+from loglayers.session import checkpoint_root, new_run_dir, use_utc
 from loglayers.schemas import LOG_FIELDS
-from loglayers.sources import logs, sinks
+from loglayers.sources import csv, logs, sinks
 from loglayers.sources.tables import load_table
 
 
@@ -286,3 +287,42 @@ def amplified_logs_to_reports(spark: SparkSession, tables_dir: str, factor: floa
     publisher = pipeline.Publisher(root=f"{checkpoint_root(spark)}/loglayers/warehouse_amplified")
     tables = pipeline.fields_to_reports(out.select(*LOG_FIELDS), publisher)
     return tables["log_across_device_log_details"]
+
+
+# ---------------------------------------------------------------- hand-off and publishing
+
+
+def write_access_log_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write parsed lines as combined-log text files and read them back field by field."""
+    parsed = logs.parse_access_lines(_load(spark, tables_dir, "access_lines")).select(*LOG_FIELDS)
+    folder = new_run_dir(spark, "access_log_text")
+    sinks.write_access_log(parsed, folder, mode="append")
+    return logs.read_log_files(spark, folder).select(*LOG_FIELDS)
+
+
+def append_raw_csv(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Append the raw table (from the shipped lines) to ``folder`` as CSV with a header."""
+    raw = pipeline.publish_raw(_load(spark, tables_dir, "access_lines"), warehouse(spark))
+    csv.write_csv(raw, folder, mode="append")
+
+
+def cleansed_catalog_save(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Save the cleansed rows as a new catalog table (never overwriting one) and read it back.
+
+    Without ``table`` a fresh name is used.  The table's files live below the
+    shared checkpoint folder.
+    """
+    name = table or f"clensed_log_details_{uuid.uuid4().hex[:12]}"
+    cleansed = layers.cleansed_layer(_load(spark, tables_dir, "raw_rows"))
+    location = f"{checkpoint_root(spark)}/loglayers/catalog/{name}"
+    sinks.save_catalog_table(cleansed, name, mode="errorifexists", path=location)
+    return spark.table(name)
+
+
+def publish_curated_by_day(spark: SparkSession, tables_dir: str, target: str, days: list[str] | None = None) -> None:
+    """Publish curated rows partitioned by day, replacing only the days written.
+
+    With ``days`` only those days' rows are written (and only those days replaced).
+    """
+    rows = _load(spark, tables_dir, "cleansed_rows")
+    sinks.publish_by_day(rows, target, days)

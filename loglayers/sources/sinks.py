@@ -32,9 +32,44 @@ def publish(
         writer.option("dbtable", target).save()
 
 
-def save_catalog_table(df: DataFrame, name: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
-    """Save ``df`` as a catalog table; by default fail if the table exists."""
-    df.write.format(fmt).mode(mode).saveAsTable(name)
+def save_catalog_table(
+    df: DataFrame, name: str, mode: str = "errorifexists", fmt: str = "parquet", path: str | None = None
+) -> None:
+    """Save ``df`` as a catalog table; by default fail if the table exists.
+
+    With ``path`` the table's files go there instead of the warehouse folder.
+    """
+    writer = df.write.format(fmt).mode(mode)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def read_by_day(spark: SparkSession, target: str) -> DataFrame:
+    """A table written by ``publish_by_day``, with ``day`` as text."""
+    return spark.read.parquet(target).withColumn("day", F.col("day").cast("string"))
+
+
+def publish_by_day(df: DataFrame, target: str, days: list[str] | None = None) -> None:
+    """Write rows partitioned by ``day`` (``MM-dd-yyyy``, ``Na`` without a time).
+
+    Only the days present in the written rows are replaced (dynamic partition
+    overwrite); with ``days`` only those days are written.
+    """
+    from loglayers.functions import day_bucket
+
+    rows = df.withColumn("day", day_bucket(F.col("datetime")))
+    if days is not None:
+        rows = rows.where(F.col("day").isin(days))
+    # rebalance lets adaptive execution split a day that holds a large share
+    # of the rows into several write tasks instead of one.
+    (
+        rows.hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(target)
+    )
 
 
 # Writer options that make log text read back field for field: values with
