@@ -14,6 +14,7 @@ from loglayers.functions.fields import (
     extract_user_agent,
     format_cleansed_time,
     hour_bucket,
+    hour_start,
     log_time,
     normalize_referrer,
     parse_log_time,
@@ -37,6 +38,7 @@ __all__ = [
     "extract_user_agent",
     "format_cleansed_time",
     "hour_bucket",
+    "hour_start",
     "is_blank",
     "log_time",
     "normalize_referrer",

@@ -161,3 +161,8 @@ def zone_offset_seconds(zone_token: Column) -> Column:
     hours = F.substring(text, 2, 2).cast("int")
     minutes = F.substring(text, 4, 2).cast("int")
     return F.when(text.rlike(r"^[+-][0-9]{4}$"), sign * (hours * 3600 + minutes * 60))
+
+
+def hour_start(ts: Column) -> Column:
+    """A wall-clock timestamp truncated to its hour, kept without a zone."""
+    return F.date_trunc("hour", ts).cast("timestamp_ntz")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglayers.functions import cleansed_time
+from loglayers.functions import cleansed_time, hour_start
 
 
 def timed_requests(cleansed: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def hourly_client_counts(cleansed: DataFrame) -> DataFrame:
     """Requests per client and clock hour (``ip``, ``hour``, ``requests``)."""
     return (
         timed_requests(cleansed)
-        .groupBy("ip", F.date_trunc("hour", F.col("time")).alias("hour"))
+        .groupBy("ip", hour_start(F.col("time")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
 
@@ -81,7 +81,7 @@ def client_sessions(cleansed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         timed_requests(cleansed)
         .groupBy("ip", "time")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("chunk", F.date_trunc("hour", F.col("time")))
+        .withColumn("chunk", hour_start(F.col("time")))
     )
     in_chunk = Window.partitionBy("ip", "chunk").orderBy("time")
     prev = F.lag("time").over(in_chunk)

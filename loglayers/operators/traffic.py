@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglayers.functions import cleansed_time, day_bucket, hour_bucket, status_class, subnet_24
+from loglayers.functions import cleansed_time, day_bucket, hour_bucket, hour_start, status_class, subnet_24
 from loglayers.operators.reports import COUNTED_METHODS, method_counts
 
 
@@ -120,7 +120,7 @@ def dense_hourly_series(cleansed: DataFrame) -> DataFrame:
     sides hold one row per hour, so the join is small whatever the log size.
     """
     timed = cleansed.select(
-        F.date_trunc("hour", cleansed_time(F.col("datetime"))).alias("hour"), "ip", "method"
+        hour_start(cleansed_time(F.col("datetime"))).alias("hour"), "ip", "method"
     ).where(F.col("hour").isNotNull())
     counts = timed.groupBy("hour").agg(
         _rows().alias("requests"),
