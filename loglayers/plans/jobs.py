@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglayers.operators import amplify, clients, layers, merge, quality, reports, topk, traffic
+from loglayers.operators import amplify, clients, layers, merge, quality, reports, sketches, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.session import checkpoint_root, new_run_dir, use_utc
 from loglayers.schemas import LOG_FIELDS
@@ -326,3 +326,26 @@ def publish_curated_by_day(spark: SparkSession, tables_dir: str, target: str, da
     """
     rows = _load(spark, tables_dir, "cleansed_rows")
     sinks.publish_by_day(rows, target, days)
+
+
+# ---------------------------------------------------------------- approximate answers
+
+
+def approx_clients_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clients per hour from a fixed-size sketch, and exact requests."""
+    return sketches.approx_clients_per_hour(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def approx_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets taking at least one percent of all requests."""
+    return sketches.approx_top_paths(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile response size per day."""
+    return sketches.approx_size_quantiles(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def sampled_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily method counts estimated from a ten percent sample."""
+    return sketches.sampled_method_counts(_load(spark, tables_dir, "cleansed_rows"))
