@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglayers.operators import amplify, clients, layers, merge, quality, reports, sketches, topk, traffic
+from loglayers.operators import amplify, clients, layers, merge, models, quality, reports, sketches, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.session import checkpoint_root, new_run_dir, use_utc
 from loglayers.schemas import LOG_FIELDS
@@ -349,3 +349,31 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily method counts estimated from a ten percent sample."""
     return sketches.sampled_method_counts(_load(spark, tables_dir, "cleansed_rows"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def bot_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every client for being automated, learning from manual reviews."""
+    checkpoint_root(spark)
+    parsed = logs.parse_access_lines(_load(spark, tables_dir, "access_lines"))
+    features = models.client_features(parsed).checkpoint(eager=True)
+    labels = models.review_labels(_load(spark, tables_dir, "client_verdicts"))
+    return models.bot_client_scores(features, labels)
+
+
+def client_method_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster client addresses by method mix, request rate, errors and agents."""
+    checkpoint_root(spark)
+    return models.client_method_clusters(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def hourly_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score hours against the log's daily and weekly pattern and flag outliers."""
+    return models.hourly_traffic_anomalies(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def request_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per hour forecast for the day after the last logged hour."""
+    return models.request_rate_forecast(_load(spark, tables_dir, "cleansed_rows"))
