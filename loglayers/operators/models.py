@@ -291,10 +291,10 @@ def hourly_traffic_anomalies(cleansed: DataFrame, threshold: float = 3.5) -> Dat
     )
     by_hod = Window.partitionBy("hod")
     daily = series.groupBy("day", "dow").agg(F.sum("requests").alias("day_requests"))
-    weekday = daily.groupBy("dow").agg(F.median("day_requests").alias("dow_level"))
-    overall = daily.agg(F.median("day_requests").alias("all_level"))
-    factors = weekday.crossJoin(overall).select(
-        "dow", (F.col("dow_level") / F.greatest(F.col("all_level"), F.lit(1.0))).alias("dow_factor")
+    all_level = daily.agg(F.median("day_requests")).first()[0] or 1.0
+    # one row per weekday: at most seven rows
+    factors = daily.groupBy("dow").agg(
+        (F.median("day_requests") / F.lit(float(max(all_level, 1.0)))).alias("dow_factor")
     )
     scored = (
         series.join(F.broadcast(factors), "dow", "left")
@@ -327,41 +327,47 @@ def request_rate_forecast(cleansed: DataFrame, history_days: int = 14, until=Non
     """Requests forecast for each hour of the day after the last logged hour.
 
     Seasonal-naive with smoothing: for every hour of day, the mean of that hour
-    over the last ``history_days`` days, scaled by the ratio of the recent
-    week's daily volume to the history's, with a band of two standard
-    deviations.  ``until`` cuts the history (for backtests).
+    over the last ``history_days`` days (silent hours count as zero), scaled by
+    the ratio of the last week's volume to the whole history's, with a band of
+    two standard deviations.  ``until`` cuts the history (for backtests).
     """
+    import datetime as _dt
+
+    spark = cleansed.sparkSession
     series = hourly_series(cleansed).select("hour", "requests")
     if until is not None:
         series = series.where(F.col("hour") < F.lit(until).cast("timestamp_ntz"))
-    last = series.agg(F.max("hour").alias("last_hour"))
-    start_next = F.date_trunc("day", F.col("last_hour") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz")
-    grid = last.select(
-        F.explode(F.sequence(start_next, start_next + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-        "last_hour",
-    )
-    first_day = F.date_sub(F.to_date("last_hour"), history_days - 1)
-    days = last.select(F.explode(F.sequence(first_day, F.to_date("last_hour"))).alias("day"))
-    dense = days.crossJoin(F.broadcast(series.sparkSession.range(24).select(F.col("id").cast("int").alias("hod")))).select(
-        (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hod"))).alias("hour")
-    )
-    history = dense.join(series, "hour", "left").select("hour", F.coalesce("requests", F.lit(0)).alias("requests"))
-    recent_start = F.date_sub(F.to_date("last_hour"), 6)
-    stats = (
-        history.crossJoin(last)
-        .groupBy(F.hour("hour").alias("hod"))
-        .agg(
-            F.avg("requests").alias("mean"),
-            F.stddev_pop("requests").alias("sd"),
-            F.avg(F.when(F.to_date("hour") >= recent_start, F.col("requests"))).alias("recent_mean"),
+    last_hour = series.agg(F.max("hour")).first()[0]
+    if last_hour is None:
+        return spark.createDataFrame([], "hour timestamp_ntz, forecast_requests double, low double, high double")
+    last_day = last_hour.replace(hour=0, minute=0, second=0, microsecond=0)
+    first_day = last_day - _dt.timedelta(days=history_days - 1)
+    recent_start = last_day - _dt.timedelta(days=6)
+    next_day = last_day + _dt.timedelta(days=1)
+
+    def hours_from(start, count):
+        return spark.range(count).select(
+            (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour")
         )
+
+    history = (
+        hours_from(first_day, history_days * 24)
+        .join(series, "hour", "left")
+        .select("hour", F.coalesce("requests", F.lit(0)).alias("requests"))
+    )
+    stats = history.groupBy(F.hour("hour").alias("hod")).agg(
+        F.avg("requests").alias("mean"),
+        F.stddev_pop("requests").alias("sd"),
+        F.avg(F.when(F.col("hour") >= F.lit(recent_start).cast("timestamp_ntz"), F.col("requests"))).alias("recent_mean"),
     )
-    trend = stats.agg((F.sum("recent_mean") / F.greatest(F.sum("mean"), F.lit(1.0))).alias("trend"))
-    forecast = F.col("mean") * F.col("trend")
+    totals = stats.agg(F.sum("recent_mean"), F.sum("mean")).first()
+    trend = (totals[0] or 0.0) / max(totals[1] or 0.0, 1.0)
+    forecast = F.col("mean") * F.lit(trend)
+    # both sides hold 24 rows, one per hour of day
     return (
-        grid.select("hour", F.hour("hour").alias("hod"))
+        hours_from(next_day, 24)
+        .select("hour", F.hour("hour").alias("hod"))
         .join(stats, "hod")
-        .crossJoin(trend)
         .select(
             "hour",
             forecast.alias("forecast_requests"),

@@ -43,7 +43,7 @@ def approx_top_paths(cleansed: DataFrame, min_share: float = 0.01, candidate_sup
     (set below ``min_share``), so no heavy hitter is missed; the candidates'
     hits are then counted exactly.
     """
-    total = cleansed.agg(F.count(F.lit(1)).alias("n"))
+    n = cleansed.count()
     targets = cleansed.where(F.col("request").isNotNull()).select("request")
     candidates = targets.stat.freqItems(["request"], candidate_support).select(
         F.explode("request_freqItems").alias("request")
@@ -53,10 +53,8 @@ def approx_top_paths(cleansed: DataFrame, min_share: float = 0.01, candidate_sup
         .groupBy("request")
         .agg(F.count(F.lit(1)).alias("hits_estimate"))
     )
-    return (
-        hits.crossJoin(F.broadcast(total))
-        .where(F.col("hits_estimate") >= F.lit(min_share) * F.col("n"))
-        .select("request", "hits_estimate", (F.col("hits_estimate") / F.col("n")).alias("share_estimate"))
+    return hits.where(F.col("hits_estimate") >= F.lit(min_share * n)).select(
+        "request", "hits_estimate", (F.col("hits_estimate") / F.lit(float(max(n, 1)))).alias("share_estimate")
     )
 
 

@@ -10,50 +10,62 @@ class ReportCheckFailed(RuntimeError):
     """Raised when a report law does not hold."""
 
 
+def _facts(df: DataFrame, **measures) -> DataFrame:
+    """One aggregate pass over ``df``: a (fact, value) row per measure."""
+    agg = df.agg(*[col.cast("long").alias(name) for name, col in measures.items()])
+    pairs = [F.struct(F.lit(name).alias("fact"), F.col(name).alias("value")) for name in measures]
+    return agg.select(F.inline(F.array(*pairs)))
+
+
 def report_invariants(cleansed: DataFrame, per_device: DataFrame, across: DataFrame) -> DataFrame:
     """One row per law: its name, the two sides, and whether they are equal.
 
-    Each side is a single aggregate over one table, so the check costs one
-    pass over each input and yields a handful of rows.
+    Each table is aggregated once into a few named facts; the facts (a dozen
+    numbers) are gathered and paired into checks.
     """
-    pd_stats = per_device.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("day_hour", "ip").alias("keys"),
-        F.max("row_id").alias("max_id"),
-    )
-    ad_stats = across.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("no_of_clients").alias("clients"),
-        F.sum("no_put").alias("put"),
-        F.sum("no_post").alias("post"),
-        F.sum("no_head").alias("head"),
-        F.max("row_id").alias("max_id"),
-    )
-    input_stats = cleansed.agg(
-        F.count_if(F.col("method") == "PUT").alias("put"),
-        F.count_if(F.col("method") == "POST").alias("post"),
-        F.count_if(F.col("method") == "HEAD").alias("head"),
-    )
-    p, a, i = (df.alias(n) for df, n in ((pd_stats, "p"), (ad_stats, "a"), (input_stats, "i")))
-    one_row = p.crossJoin(a).crossJoin(i)
-
-    def check(name, left, right):
-        return F.struct(
-            F.lit(name).alias("check_name"),
-            F.coalesce(left, F.lit(0)).cast("long").alias("left_value"),
-            F.coalesce(right, F.lit(0)).cast("long").alias("right_value"),
+    facts = (
+        _facts(
+            per_device,
+            pd_rows=F.count(F.lit(1)),
+            pd_keys=F.count_distinct("day_hour", "ip"),
+            pd_max_id=F.max("row_id"),
         )
-
-    checks = F.array(
-        check("per_device_keys", F.col("p.rows"), F.col("p.keys")),
-        check("clients_sum", F.col("p.rows"), F.col("a.clients")),
-        check("put_total", F.col("i.put"), F.col("a.put")),
-        check("post_total", F.col("i.post"), F.col("a.post")),
-        check("head_total", F.col("i.head"), F.col("a.head")),
-        check("per_device_ids", F.col("p.max_id") + 1, F.col("p.rows")),
-        check("across_devices_ids", F.col("a.max_id") + 1, F.col("a.rows")),
+        .unionByName(
+            _facts(
+                across,
+                ad_rows=F.count(F.lit(1)),
+                ad_clients=F.sum("no_of_clients"),
+                ad_put=F.sum("no_put"),
+                ad_post=F.sum("no_post"),
+                ad_head=F.sum("no_head"),
+                ad_max_id=F.max("row_id"),
+            )
+        )
+        .unionByName(
+            _facts(
+                cleansed,
+                in_put=F.count_if(F.col("method") == "PUT"),
+                in_post=F.count_if(F.col("method") == "POST"),
+                in_head=F.count_if(F.col("method") == "HEAD"),
+            )
+        )
+    )
+    v = {r.fact: (r.value if r.value is not None else 0) for r in facts.collect()}
+    pd_max = v["pd_max_id"] + 1 if v["pd_rows"] else 0
+    ad_max = v["ad_max_id"] + 1 if v["ad_rows"] else 0
+    rows = [
+        ("per_device_keys", v["pd_rows"], v["pd_keys"]),
+        ("clients_sum", v["pd_rows"], v["ad_clients"]),
+        ("put_total", v["in_put"], v["ad_put"]),
+        ("post_total", v["in_post"], v["ad_post"]),
+        ("head_total", v["in_head"], v["ad_head"]),
+        ("per_device_ids", pd_max, v["pd_rows"]),
+        ("across_devices_ids", ad_max, v["ad_rows"]),
+    ]
+    return cleansed.sparkSession.createDataFrame(
+        [(name, int(left), int(right), int(left) == int(right)) for name, left, right in rows],
+        "check_name string, left_value long, right_value long, passed boolean",
     )
-    return one_row.select(F.inline(checks)).withColumn("passed", F.col("left_value") == F.col("right_value"))
 
 
 def enforce(checks: DataFrame) -> DataFrame:
@@ -61,8 +73,7 @@ def enforce(checks: DataFrame) -> DataFrame:
 
     The check table has one row per law, so fetching it is cheap.
     """
-    rows = checks.collect()
-    failed = [r.check_name for r in rows if not r.passed]
+    failed = [r.check_name for r in checks.collect() if not r.passed]
     if failed:
         raise ReportCheckFailed(f"report laws failed: {', '.join(failed)}")
-    return checks.sparkSession.createDataFrame(rows, checks.schema)
+    return checks

@@ -19,12 +19,17 @@ from loglayers.plans import checks, pipeline
 from loglayers.session import checkpoint_root, new_run_dir, use_utc
 from loglayers.schemas import LOG_FIELDS
 from loglayers.sources import csv, logs, sinks
-from loglayers.sources.tables import load_table
+from loglayers.sources.tables import load_table, spread
+
+
+# Tables whose rows need CPU-heavy parsing; their scans are spread over all cores.
+_PARSED_TABLES = {"access_lines"}
 
 
 def _load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return load_table(spark, tables_dir, name)
+    df = load_table(spark, tables_dir, name)
+    return spread(df) if name in _PARSED_TABLES else df
 
 
 def warehouse(spark: SparkSession) -> pipeline.Publisher:
