@@ -382,3 +382,9 @@ def hourly_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per hour forecast for the day after the last logged hour."""
     return models.request_rate_forecast(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def zone_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file, lines whose zone differs from the manifest zone of its server."""
+    parsed = logs.parse_access_lines(_load(spark, tables_dir, "access_lines"))
+    return quality.zone_mismatch_lines(parsed, _load(spark, tables_dir, "log_files"))

@@ -120,3 +120,27 @@ def test_late_lines_and_utc_hours(spark, table_set):
     assert got_late == {k: v for k, v in late.items()}
     got_utc = {r.hour_utc: (r.requests, r.clients, r.no_put, r.no_post, r.no_head) for r in quality.utc_hourly_report(parsed).collect()}
     assert got_utc == {k: (v[0], len(v[1]), v[2], v[3], v[4]) for k, v in utc.items()}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_zone_mismatch_lines(spark, table_set):
+    lines = load_table(spark, tables_dir(table_set), "access_lines")
+    manifest = {r.log_file: (r.server.strip().lower(), r.zone) for r in load_table(spark, tables_dir(table_set), "log_files").collect()}
+    want = {}
+    for r in lines.collect():
+        f = brute.parse(r["line"])
+        if f is None or f["zone_token"] is None or r["log_file"] not in manifest:
+            continue
+        zone = f["zone_token"][:-1] if f["zone_token"].endswith("]") else f["zone_token"]
+        server, declared = manifest[r["log_file"]]
+        cell = want.setdefault(r["log_file"], [server, declared, 0, 0, set()])
+        cell[2] += 1
+        if zone != declared:
+            cell[3] += 1
+            cell[4].add(zone)
+    got = {
+        r.log_file: [r.server, r.declared_zone, r.lines, r.mismatched_lines, set(r.other_zones)]
+        for r in quality.zone_mismatch_lines(parse_access_lines(lines), load_table(spark, tables_dir(table_set), "log_files")).collect()
+    }
+    assert got == want
+    assert any(v[3] for v in got.values())
