@@ -262,7 +262,8 @@ def _amplify_and_write(spark: SparkSession, tables_dir: str, factor: float, seed
     name = "amplified_log_stripped" if strip else "amplified_log"
     publisher.write(out, name)
     written = publisher.read(spark, name)
-    sinks.write_access_log(written.orderBy("gen", "src_row"), f"{publisher.root}/{name}_text", mode="append")
+    # each task writes its rows grouped by generation; no global sort of the log
+    sinks.write_access_log(written.sortWithinPartitions("gen"), f"{publisher.root}/{name}_text", mode="append")
     return written
 
 
