@@ -96,3 +96,13 @@ def test_strict_referrer_rule(spark, cleansed):
                  "null as status_code", "null as size", "referrer", "null as user_agent")
     got = [(r.referrer, r.referrer_present) for r in layers.cleansed_layer(raw, strict_referrer_rule=True).orderBy("row_id").collect()]
     assert got == [("my-shop", "Y"), ("Null", "N"), (None, "N")]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_same_rows_under_either_ansi_setting(spark, cleansed, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert [tuple(r)[1:] for r in cleansed.orderBy("row_id").collect()] == CLEANSED
+        assert [tuple(r) for r in reports.per_device_hourly(cleansed).orderBy("row_id").collect()] == PER_DEVICE
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
