@@ -187,13 +187,15 @@ def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write malformed lines to quarantine and valid ones to the raw table; return quarantine."""
+    """Write malformed lines to quarantine and valid ones to the raw table; return quarantine.
+
+    The two writes each scan and validate the lines: parsing twice costs less
+    than writing and re-reading a validated copy of the whole input.
+    """
     publisher = warehouse(spark)
     validated = quality.validate_lines(_load(spark, tables_dir, "access_lines"))
-    publisher.write(validated, "validated_lines_snapshot")
-    snapshot = publisher.read(spark, "validated_lines_snapshot")
-    publisher.write(quality.quarantined(snapshot), "quarantined_lines")
-    publisher.write(layers.raw_layer(quality.valid_fields(snapshot)), "raw_log_details_validated")
+    publisher.write(quality.quarantined(validated), "quarantined_lines")
+    publisher.write(layers.raw_layer(quality.valid_fields(validated)), "raw_log_details_validated")
     return publisher.read(spark, "quarantined_lines")
 
 
