@@ -77,3 +77,34 @@ def enforce(checks: DataFrame) -> DataFrame:
     if failed:
         raise ReportCheckFailed(f"report laws failed: {', '.join(failed)}")
     return checks
+
+
+# Reference SQL (DuckDB dialect) over a ``cleansed_rows`` view: every law and
+# its two sides for a correct run.
+REPORT_INVARIANTS_SQL = """
+WITH filled AS (
+  SELECT coalesce(ip, 'Na') AS ip, coalesce(datetime, 'Na') AS dt, coalesce(method, 'Na') AS method
+  FROM cleansed_rows),
+bucketed AS (
+  SELECT CASE WHEN len(string_split(dt, ':')) >= 2
+              THEN string_split(dt, ':')[1] || ' ' || string_split(dt, ':')[2] ELSE 'Na' END AS day_hour,
+         ip, method FROM filled),
+per_device AS (SELECT day_hour, ip FROM bucketed GROUP BY ALL),
+across AS (SELECT day_hour, count(*) AS clients FROM per_device GROUP BY day_hour),
+facts AS (
+  SELECT (SELECT count(*) FROM per_device) AS pd_rows,
+         (SELECT count(*) FROM across) AS ad_rows,
+         (SELECT sum(clients) FROM across) AS ad_clients,
+         (SELECT count(*) FROM cleansed_rows WHERE method = 'PUT') AS put,
+         (SELECT count(*) FROM cleansed_rows WHERE method = 'POST') AS post,
+         (SELECT count(*) FROM cleansed_rows WHERE method = 'HEAD') AS head)
+SELECT check_name, CAST(l AS BIGINT) AS left_value, CAST(r AS BIGINT) AS right_value, l = r AS passed
+FROM facts, (VALUES
+  ('per_device_keys', 0), ('clients_sum', 1), ('put_total', 2), ('post_total', 3),
+  ('head_total', 4), ('per_device_ids', 5), ('across_devices_ids', 6)) AS c(check_name, k),
+  LATERAL (SELECT
+    CASE k WHEN 0 THEN pd_rows WHEN 1 THEN pd_rows WHEN 2 THEN put WHEN 3 THEN post
+           WHEN 4 THEN head WHEN 5 THEN pd_rows ELSE ad_rows END AS l,
+    CASE k WHEN 0 THEN pd_rows WHEN 1 THEN ad_clients WHEN 2 THEN put WHEN 3 THEN post
+           WHEN 4 THEN head WHEN 5 THEN pd_rows ELSE ad_rows END AS r)
+"""

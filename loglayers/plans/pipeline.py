@@ -103,3 +103,8 @@ def raw_to_reports(raw: DataFrame, publisher: Publisher) -> dict[str, DataFrame]
     cleansed = publish_cleansed(raw, publisher)
     tables = publish_curated(cleansed, publisher)
     return {RAW_TABLE: raw, CLEANSED_TABLE: cleansed, **tables}
+
+
+# Reference SQL (DuckDB dialect) over a ``cleansed_rows`` view: the curated
+# detail is the cleansed rows unchanged.
+CURATED_DETAIL_SQL = "SELECT * FROM cleansed_rows"
