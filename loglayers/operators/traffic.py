@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglayers.functions import cleansed_time, day_bucket, hour_bucket, hour_start, status_class, subnet_24
+from loglayers.functions import cleansed_time, day_bucket, hour_bucket, hour_start, parse_log_time, status_class, subnet_24
 from loglayers.operators.reports import COUNTED_METHODS, method_counts
 
 
@@ -112,6 +112,28 @@ def error_prone_paths(cleansed: DataFrame, min_requests: int = 20) -> DataFrame:
     )
 
 
+# The host part of an absolute URL: after "scheme://", up to a port, path,
+# query, fragment or user-info separator.
+_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)"
+
+
+def referrer_hosts_daily(raw: DataFrame) -> DataFrame:
+    """Requests and distinct clients per day and referring host.
+
+    Reads the raw rows, whose referrers are still unrewritten URLs.  The day
+    is the parsed log time as ``MM-dd-yyyy`` (``Na`` when it does not parse);
+    the host is lower-cased; rows without a URL referrer are left out.
+    """
+    day = F.coalesce(F.date_format(parse_log_time(F.col("datetime")), "MM-dd-yyyy"), F.lit("Na"))
+    host = F.lower(F.regexp_extract(F.col("referrer"), _URL_HOST, 1))
+    return (
+        raw.select(day.alias("day"), host.alias("referrer_host"), "ip")
+        .where(F.col("referrer_host").isNotNull() & (F.col("referrer_host") != ""))
+        .groupBy("day", "referrer_host")
+        .agg(_rows().alias("requests"), F.count_distinct("ip").alias("clients"))
+    )
+
+
 def dense_hourly_series(cleansed: DataFrame) -> DataFrame:
     """A gap-free hourly series from the first to the last logged hour.
 
@@ -219,3 +241,12 @@ SELECT grid.hour,
        CAST(coalesce(no_head, 0) AS BIGINT) AS no_head
 FROM grid LEFT JOIN counts USING (hour)
 """
+
+REFERRER_HOSTS_DAILY_SQL = """
+SELECT coalesce(strftime(try_strptime(datetime, '%d/%b/%Y:%H:%M:%S'), '%m-%d-%Y'), 'Na') AS day,
+       lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)', 1)) AS referrer_host,
+       count(*) AS requests, count(DISTINCT ip) AS clients
+FROM raw_rows
+WHERE regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)', 1) <> ''
+GROUP BY ALL
+"""

@@ -138,6 +138,11 @@ def error_prone_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.error_prone_paths(_load(spark, tables_dir, "cleansed_rows"))
 
 
+def referrer_hosts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients per day and referring host."""
+    return traffic.referrer_hosts_daily(_load(spark, tables_dir, "raw_rows"))
+
+
 def dense_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free hourly series of requests, clients and methods."""
     return traffic.dense_hourly_series(_load(spark, tables_dir, "cleansed_rows"))

@@ -44,6 +44,7 @@ BATCH_JOBS = [
     "sampled_method_counts",
     "hourly_traffic_anomalies",
     "zone_mismatch_lines",
+    "referrer_hosts_daily",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
