@@ -143,3 +143,20 @@ def test_incremental_runs_load_each_line_once(spark):
     sample = {(r.log_file, r.line_no): r.ip for r in got.collect()}
     for key in list(want)[:500]:
         assert sample[key] == brute.parse(first[key])["ip"]
+
+
+def test_csv_with_declared_schema(spark):
+    df = spark.createDataFrame([(1, "a,b", None), (2, "", "x")], "row_id long, a string, b string")
+    folder = _fresh("csv-schema")
+    csv.write_csv(df, folder)
+    back = csv.read_csv_with_schema(spark, folder, "row_id long, a string, b string")
+    assert back.dtypes == df.dtypes
+    assert sorted(map(tuple, back.collect())) == [(1, "a,b", None), (2, "", "x")]
+
+
+def test_run_folders_are_fresh_and_below_the_checkpoint_root(spark):
+    from loglayers.session import checkpoint_root, new_run_dir
+
+    root = checkpoint_root(spark)
+    a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
