@@ -3,7 +3,6 @@ by-day publishing, plus run-after-run incremental loading."""
 
 from __future__ import annotations
 
-import collections
 import datetime as dt
 import os
 import tempfile

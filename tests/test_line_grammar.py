@@ -6,7 +6,6 @@ import collections
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglayers.operators import quality
 from loglayers.sources.logs import parse_access_lines
