@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglayers.schemas import LOG_DDL, LOG_FIELDS
+from loglayers.schemas import LOG_DDL
 
 # Reader options for the log grammar: space separated, double-quoted fields,
 # backslash escapes a quote, permissive about short and long lines.
@@ -40,7 +40,9 @@ def is_blank(line: Column) -> Column:
 def split_log_line(line: Column) -> Column:
     """A struct of the ten log fields, each a string or null.
 
-    A quoted empty field (``""``) is null like an unquoted empty one.
+    A quoted empty field (``""``) is null like an unquoted empty one: the
+    reader's empty value equals its null marker.  The struct is one
+    ``from_csv`` call; select it once and take fields from that column, so
+    each line is parsed once.
     """
-    parsed = F.from_csv(line, LOG_DDL, LOG_CSV_OPTIONS)
-    return F.struct(*[F.nullif(parsed[name], F.lit("")).alias(name) for name in LOG_FIELDS])
+    return F.from_csv(line, LOG_DDL, LOG_CSV_OPTIONS)

@@ -36,11 +36,17 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     """One row per non-blank line: the ``keep`` columns, then the ten log fields.
 
     Blank lines (empty or only spaces) give no row; copies are kept.
+
+    The split is emitted through a generator over a one-element array (one
+    row out per line in).  Later filters on the fields then stop at the
+    generator instead of being pushed below it, where the optimizer would
+    copy the split into each predicate and parse the line several times.
     """
     keep = [c for c in lines.columns if c != line_col] if keep is None else keep
+    parsed = F.struct(*[F.col(c) for c in keep], split_log_line(F.col(line_col)).alias("__f"))
     return (
         lines.where(~is_blank(F.col(line_col)))
-        .select(*keep, split_log_line(F.col(line_col)).alias("__f"))
+        .select(F.inline_outer(F.array(parsed)))
         .select(*keep, *[F.col("__f")[name].alias(name) for name in LOG_FIELDS])
     )
 
