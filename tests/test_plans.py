@@ -76,3 +76,20 @@ def test_reports_read_only_the_columns_they_use(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(jobs.error_prone_paths(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(request)]" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["parse_access_lines", "late_line_report", "utc_hourly_report", "zone_mismatch_lines", "drop_reshipped_lines"]
+)
+def test_each_line_is_split_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, tables_dir("sf0.001")))
+    assert plan.count("from_csv") <= 1
+
+
+def test_validation_splits_each_line_once(spark):
+    from loglayers.operators import quality
+
+    lines = load_table(spark, tables_dir("sf0.001"), "access_lines")
+    validated = quality.validate_lines(lines)
+    for out in (quality.quarantined(validated), quality.valid_fields(validated)):
+        assert _plan(out).count("from_csv") == 1
