@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglayers.functions import cleansed_time, hour_start
+from loglayers.operators.projection import project_once
 
 
 def timed_requests(cleansed: DataFrame) -> DataFrame:
     """Rows with an address and a parsable time: ``ip`` and wall-clock ``time``."""
-    return (
-        cleansed.where(F.col("ip").isNotNull() & F.col("datetime").isNotNull())
-        .select("ip", cleansed_time(F.col("datetime")).alias("time"))
-        .where(F.col("time").isNotNull())
+    present = cleansed.where(F.col("ip").isNotNull() & F.col("datetime").isNotNull())
+    return project_once(present, F.col("ip"), cleansed_time(F.col("datetime")).alias("time")).where(
+        F.col("time").isNotNull()
     )
 
 

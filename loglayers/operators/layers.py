@@ -29,6 +29,7 @@ from loglayers.functions import (
     to_int_or_null,
 )
 from loglayers.functions.fields import REQUEST_STRIP_CHARS
+from loglayers.operators.projection import project_once
 from loglayers.schemas import LOG_FIELDS, RAW_COLUMNS
 
 
@@ -43,12 +44,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     copy the split into each predicate and parse the line several times.
     """
     keep = [c for c in lines.columns if c != line_col] if keep is None else keep
-    parsed = F.struct(*[F.col(c) for c in keep], split_log_line(F.col(line_col)).alias("__f"))
-    return (
-        lines.where(~is_blank(F.col(line_col)))
-        .select(F.inline_outer(F.array(parsed)))
-        .select(*keep, *[F.col("__f")[name].alias(name) for name in LOG_FIELDS])
-    )
+    non_blank = lines.where(~is_blank(F.col(line_col)))
+    split = project_once(non_blank, *[F.col(c) for c in keep], split_log_line(F.col(line_col)).alias("__f"))
+    return split.select(*keep, *[F.col("__f")[name].alias(name) for name in LOG_FIELDS])
 
 
 def raw_fields(log: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglayers.functions import cleansed_time, hour_start, log_time
+from loglayers.operators.projection import project_once
 
 # Agent words that announce an automated client.
 BOT_AGENT_WORDS = (
@@ -262,7 +263,7 @@ def client_method_clusters(cleansed: DataFrame, k: int = 5, seed: int = 3) -> Da
 
 def hourly_series(cleansed: DataFrame) -> DataFrame:
     """Requests, distinct clients and the busiest client's share per clock hour."""
-    timed = cleansed.select(hour_start(cleansed_time(F.col("datetime"))).alias("hour"), "ip").where(
+    timed = project_once(cleansed, hour_start(cleansed_time(F.col("datetime"))).alias("hour"), F.col("ip")).where(
         F.col("hour").isNotNull()
     )
     per_client = timed.groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("c"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglayers.functions import cleansed_time, day_bucket, hour_bucket, hour_start, parse_log_time, status_class, subnet_24
+from loglayers.operators.projection import project_once
 from loglayers.operators.reports import COUNTED_METHODS, method_counts
 
 
@@ -141,8 +142,8 @@ def dense_hourly_series(cleansed: DataFrame) -> DataFrame:
     row per hour of the span) and left-joined to the hourly counts; both
     sides hold one row per hour, so the join is small whatever the log size.
     """
-    timed = cleansed.select(
-        hour_start(cleansed_time(F.col("datetime"))).alias("hour"), "ip", "method"
+    timed = project_once(
+        cleansed, hour_start(cleansed_time(F.col("datetime"))).alias("hour"), F.col("ip"), F.col("method")
     ).where(F.col("hour").isNotNull())
     counts = timed.groupBy("hour").agg(
         _rows().alias("requests"),
