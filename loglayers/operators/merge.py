@@ -102,3 +102,16 @@ SELECT * FROM (
   FROM latest l FULL OUTER JOIN fresh f ON l.day_hour = f.day_hour AND l.ip = f.ip)
 WHERE change IS NOT NULL
 """
+
+
+def upsert_table(spark, target: str, fresh: DataFrame) -> DataFrame:
+    """Merge ``fresh`` counts into the report stored at ``target``, in place.
+
+    The merged report is checkpointed to the shared checkpoint folder before
+    the target is overwritten, so the write no longer reads the files it
+    replaces.  Merging the same fresh counts again leaves the table as it is.
+    """
+    current = spark.read.parquet(target).select("day_hour", "ip", *COUNTS)
+    merged = upsert_counts(current, fresh).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

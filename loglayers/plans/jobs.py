@@ -224,13 +224,18 @@ def deduped_per_device_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- published reports
 
 
-def upsert_device_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge fresh per-client hourly counts into the published report and publish it."""
-    published = merge.latest_published(_load(spark, tables_dir, "device_hours"))
+def upsert_device_hours(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge fresh per-client hourly counts into the published report, in place by key.
+
+    ``target`` is the published report's folder; without it, a new folder
+    holding the latest published row per key is made first.
+    """
+    checkpoint_root(spark)
+    if target is None:
+        target = new_run_dir(spark, "log_per_device_details")
+        merge.latest_published(_load(spark, tables_dir, "device_hours")).write.parquet(target)
     fresh = reports.per_device_counts(_load(spark, tables_dir, "cleansed_rows"))
-    publisher = warehouse(spark)
-    publisher.write(merge.upsert_counts(published, fresh), "log_per_device_details_merged")
-    return publisher.read(spark, "log_per_device_details_merged")
+    return merge.upsert_table(spark, target, fresh)
 
 
 def report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
