@@ -37,6 +37,27 @@ def is_blank(line: Column) -> Column:
     return F.coalesce(F.trim(line) == F.lit(""), F.lit(True))
 
 
+# A line ending in an opening quote with nothing after it (a line cut right
+# after the quote).  The CSV reader would keep the lone quote as the value.
+_OPEN_QUOTE_AT_END = r'(^| )"$'
+# A quoted field: opening quote after a space or at the start, content with
+# \" escapes, then its closing quote or the end of the line.  Possessive
+# quantifiers keep the matcher linear on very long values.
+_QUOTED_FIELD_PARTS = r'(^| )"((?:[^"\\]++|\\.)*+)(?:"|$)'
+
+
+def close_open_quote(line: Column) -> Column:
+    """Close a quote left open at the very end of the line, so it reads as empty.
+
+    Only lines ending in a space and a quote (or a lone quote) are rewritten,
+    and there every quoted field is re-emitted with its closing quote, which
+    leaves well-formed fields unchanged.
+    """
+    return F.when(
+        line.rlike(_OPEN_QUOTE_AT_END), F.regexp_replace(line, _QUOTED_FIELD_PARTS, '$1"$2"')
+    ).otherwise(line)
+
+
 def split_log_line(line: Column) -> Column:
     """A struct of the ten log fields, each a string or null.
 
@@ -45,4 +66,4 @@ def split_log_line(line: Column) -> Column:
     ``from_csv`` call; select it once and take fields from that column, so
     each line is parsed once.
     """
-    return F.from_csv(line, LOG_DDL, LOG_CSV_OPTIONS)
+    return F.from_csv(close_open_quote(line), LOG_DDL, LOG_CSV_OPTIONS)
