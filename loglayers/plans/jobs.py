@@ -401,3 +401,8 @@ def zone_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file, lines whose zone differs from the manifest zone of its server."""
     parsed = logs.parse_access_lines(_load(spark, tables_dir, "access_lines"))
     return quality.zone_mismatch_lines(parsed, _load(spark, tables_dir, "log_files"))
+
+
+def server_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server and log hour: requests, server errors, error share and clients."""
+    return quality.server_health_hourly(logs.parse_access_lines(_load(spark, tables_dir, "access_lines")))

@@ -143,3 +143,27 @@ def test_zone_mismatch_lines(spark, table_set):
     }
     assert got == want
     assert any(v[3] for v in got.values())
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_server_health_hourly(spark, table_set):
+    lines = load_table(spark, tables_dir(table_set), "access_lines")
+    want = {}
+    for r in lines.collect():
+        f = brute.parse(r["line"])
+        if f is None:
+            continue
+        t = brute.log_time(f["time_token"])
+        if t is None:
+            continue
+        key = (r["log_file"].split("/")[0], t.replace(minute=0, second=0))
+        cell = want.setdefault(key, [0, 0, set()])
+        cell[0] += 1
+        cell[1] += bool(f["status_code"] and len(f["status_code"]) == 3 and f["status_code"][0] == "5" and f["status_code"][1:].isdigit() and f["status_code"].isascii())
+        if f["ip"] is not None:
+            cell[2].add(f["ip"])
+    got = {
+        (r.server, r.hour): (r.requests, r.server_errors, r.clients, r.error_share)
+        for r in quality.server_health_hourly(parse_access_lines(lines)).collect()
+    }
+    assert got == {k: (v[0], v[1], len(v[2]), v[1] / v[0]) for k, v in want.items()}

@@ -45,6 +45,7 @@ BATCH_JOBS = [
     "hourly_traffic_anomalies",
     "zone_mismatch_lines",
     "referrer_hosts_daily",
+    "server_health_hourly",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
