@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import math
 
 import pytest
 
@@ -128,3 +129,17 @@ def test_non_positive_target_gives_nothing(spark):
     rows = [(0, "10.0.0.1", "-", "-", "[01/Jan/2024:00:00:00", "+0000]", "GET / HTTP/1.1", "200", "1", "-", "a")]
     seeded = spark.createDataFrame(rows, "src_row long, " + ", ".join(f"{f} string" for f in amplify.LOG_FIELDS))
     assert amplify.amplify_log(seeded, 0).count() == 0
+
+
+def test_redrawn_methods_are_uniform(spark):
+    seeded, seed_rows = _seed(spark, tables_dir("sf0.01"))
+    n = len(seed_rows)
+    out = amplify.amplify_log(seeded, 6 * n, seed=9)
+    picked = out.where("gen = 5 and picks >= 1 and request_line is not null")
+    counts = collections.Counter(r.request_line.split(" ", 1)[0] for r in picked.select("request_line").collect())
+    total = sum(counts.values())
+    assert set(counts) == METHODS
+    for method in METHODS:
+        expected = total / 3
+        sd = math.sqrt(total * (1 / 3) * (2 / 3))
+        assert abs(counts[method] - expected) <= 5 * sd, counts
