@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglayers.llm import mixing, packing, quality, similar_text, tokens
+from loglayers.llm import (
+    inner_products,
+    mixing,
+    near_vectors,
+    packing,
+    quality,
+    sharding,
+    similar_text,
+    token_matrix,
+    tokens,
+    url_rules,
+    warc,
+)
+from loglayers.session import new_run_dir
 from loglayers.sources.tables import load_table
 
 #: Tokens in a training sequence.
@@ -17,6 +30,15 @@ SEQUENCE_TOKENS = 2048
 #: Wanted shares of the languages in the training mix.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
 
+#: Hosts and paths whose pages are taken or left; the longest fitting rule decides.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place every document's tokens into training sequences; one row per piece, with a checksum of its ids."""
@@ -45,3 +67,39 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is drawn for the languages to meet their target shares of tokens."""
     docs = load_table(spark, tables_dir, "documents")
     return mixing.mix_documents(docs, docs, LANGUAGE_TARGETS)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's near duplicates under the same label, and whether it stands for its component."""
+    return near_vectors.near_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in forty shards, and its shard once there is one more."""
+    return sharding.shard_documents(load_table(spark, tables_dir, "documents"), sharding.even_tree(2, 4, 5))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty highest inner products for every twentieth embedding, on components in steps of 1/64."""
+    broken = "exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = load_table(spark, tables_dir, "embeddings").where(f"embedding is not null and not {broken}")
+    vectors = vectors.select("vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("vector"))
+    return inner_products.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(load_table(spark, tables_dir, "pages"), rules)
+
+
+def document_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as stored rows of packed token ids."""
+    docs = load_table(spark, tables_dir, "documents")
+    return token_matrix.write_token_matrix(docs, new_run_dir(spark, "token-matrix"), SEQUENCE_TOKENS)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back through their index."""
+    folder = new_run_dir(spark, "warc")
+    return warc.read_records(warc.write_archives(load_table(spark, tables_dir, "pages"), folder), folder)

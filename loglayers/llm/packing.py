@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +59,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length", gr
         *pieces.columns[:-1], (F.col("sequence_id") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
         sequence, offset = place(rows[length_col].to_numpy(), capacity)
-        number = 2 * ((int(rows["packing_group"].iloc[0]) << 32) + sequence) + 1
-        return rows.drop(columns="packing_group").assign(sequence_id=number, offset=offset)
+        number = 2 * ((rows["packing_group"][0].as_py() << 32) + sequence) + 1
+        rows = rows.drop_columns(["packing_group", "sequence_id"])
+        return rows.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
     shared = (
         pieces.where(~full)
         .withColumn("packing_group", F.expr(f"pmod(xxhash64(sequence_id), {max(groups, 1)})"))
         .groupBy("packing_group")
-        .applyInPandas(pack, alone.schema)
+        .applyInArrow(pack, alone.schema)
     )
     return alone.unionByName(shared)
