@@ -32,6 +32,20 @@ class Graph:
                 self._connect(layer, new, near, scores, links)
                 done = new[-1] + 1
             self.layers.append(layer)
+        self.layers[-1] = self._adopt(layer)
+
+    @staticmethod
+    def _adopt(layer: np.ndarray) -> np.ndarray:
+        """Let every vector that its nearest neighbours no longer name be found through the first of them."""
+        named = np.zeros(len(layer), bool)
+        for neighbours in layer.T[:8]:
+            named |= (neighbours >= 0) & (layer[neighbours] == np.arange(len(layer))[:, None]).any(1)
+        lost = np.flatnonzero(~named & (layer[:, 0] >= 0))
+        lost = lost[np.argsort(layer[lost, 0], kind="stable")]
+        _, first, counts = np.unique(layer[lost, 0], return_index=True, return_counts=True)
+        more = np.full((len(layer), counts.max(initial=0)), -1, np.int32)
+        more[layer[lost, 0], np.arange(len(lost)) - np.repeat(first, counts)] = lost
+        return np.concatenate([layer, more], axis=1)
 
     @classmethod
     def stored(cls, vectors: np.ndarray, layers: list[np.ndarray]) -> Graph:
@@ -124,21 +138,27 @@ class Graph:
         return self._beam(queries, self.layers[-1], len(self.vectors), entry, beam)
 
     def within(self, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-        """A row of flags per query: nodes with a score of at least ``least``, reached from the beam through such nodes."""
+        """A row of flags per query: the nodes found with a score of at least ``least``.
+
+        From the beam the search spreads to all neighbours that score almost
+        as much; the wider the beam, the further below ``least`` it still spreads.
+        """
+        reach = least - 0.02 * beam / 32
         near, score = self.search(queries, beam)
         found = np.zeros((len(queries), len(self.vectors)), bool)
         tried = found.copy()
-        query, place = np.nonzero(score >= least)
-        node = near[query, place]
+        query, place = np.nonzero(score >= reach)
+        node, score = near[query, place], score[query, place]
+        tried[query, node] = True
         while len(node):
-            found[query, node] = True
-            tried[query, node] = True
+            found[query, node] = score >= least
             next_ = self.layers[-1][node]
             query, node = np.repeat(query, next_.shape[1]), next_.ravel()
             fresh = (node >= 0) & ~tried[query, node]
             pairs = np.unique(query[fresh].astype(np.int64) * len(self.vectors) + node[fresh])
             query, node = pairs // len(self.vectors), pairs % len(self.vectors)
             tried[query, node] = True
-            close = np.einsum("nd,nd->n", queries[query], self.vectors[node]) >= least
-            query, node = query[close], node[close]
+            score = np.einsum("nd,nd->n", queries[query], self.vectors[node])
+            close = score >= reach
+            query, node, score = query[close], node[close], score[close]
         return found
