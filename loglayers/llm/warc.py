@@ -1,6 +1,6 @@
 """Web archives: writing pages as WARC records with an index, and reading them back by byte range.
 
-Each task writes one archive and reports an index row per record: file,
+Each task writes one archive, every record compressed on its own, and reports an index row per record: file,
 offset, length, address and payload digest.  A retried task writes a new file,
 and only the files of finished tasks are in the index.  Reading sorts the
 wanted index rows by file and offset and merges near ranges into one read.
@@ -9,6 +9,7 @@ wanted index rows by file and offset and merges near ranges into one read.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -68,12 +69,13 @@ def write_archives(
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
-        name, offset, out = f"{uuid.uuid4().hex}.warc", 0, None
+        name, offset, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for frame in frames:
             rows = []
             for page_id, url, html, first in frame.itertuples(index=False):
                 record, sha1 = _record(page_id, url, html, first, date)
                 out = out or store.open_output_stream(f"{root}/{name}")
+                record = gzip.compress(record, 3, mtime=0)
                 out.write(record)
                 rows.append((name, offset, len(record), url, sha1))
                 offset += len(record)
@@ -127,7 +129,7 @@ def read_records(index: DataFrame, folder: str, id_col: str = "page_id", gap: in
                                 end = max(end, next_offset + next_length)
                             archive.seek(start)
                             data = archive.read(end - start)
-                        rows.append(_parse(data[offset - start : offset - start + length]))
+                        rows.append(_parse(gzip.decompress(data[offset - start : offset - start + length])))
             names = [id_col, "payload_bytes", "payload_digest", "record_type", "refers_to"]
             result = pd.DataFrame(rows, columns=names)
             yield result.astype({id_col: "Int64", "refers_to": "Int64"})
