@@ -74,7 +74,7 @@ def write_archives(
             rows = []
             for page_id, url, html, first in frame.itertuples(index=False):
                 record, sha1 = _record(page_id, url, html, first, date)
-                out = out or store.open_output_stream(f"{root}/{name}")
+                out = out or store.open_output_stream(f"{root}/{name}", compression=None)
                 record = gzip.compress(record, 3, mtime=0)
                 out.write(record)
                 rows.append((name, offset, len(record), url, sha1))
