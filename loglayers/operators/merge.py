@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglayers.sources.versions import current_version, new_version
+
 COUNTS = ["no_put", "no_post", "no_head"]
 
 
@@ -105,13 +107,13 @@ WHERE change IS NOT NULL
 
 
 def upsert_table(spark, target: str, fresh: DataFrame) -> DataFrame:
-    """Merge ``fresh`` counts into the report stored at ``target``, in place.
+    """Merge ``fresh`` counts into the report stored at ``target``.
 
-    The merged report is checkpointed to the shared checkpoint folder before
-    the target is overwritten, so the write no longer reads the files it
-    replaces.  Merging the same fresh counts again leaves the table as it is.
+    The merged report becomes the table's new version, and the version it was
+    made from stays until then, so a stop loses no hours.  Merging the same
+    fresh counts again leaves the table's rows as they are.
     """
-    current = spark.read.parquet(target).select("day_hour", "ip", *COUNTS)
-    merged = upsert_counts(current, fresh).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    current = spark.read.parquet(current_version(spark, target) or target).select("day_hour", "ip", *COUNTS)
+    merged = new_version(target)
+    upsert_counts(current, fresh).write.parquet(merged)
+    return spark.read.parquet(merged)

@@ -157,18 +157,20 @@ def bot_client_scores(features: DataFrame, labels: DataFrame, folds: int = 5) ->
     labeled = features.join(labels, "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
     labeled = labeled.checkpoint(eager=True)
     unlabeled = features.join(labels, "ip", "left_anti")
+    # Where a training set knows one class only, every client gets the labels' share of bots.
+    base_rate = F.lit(float(labeled.agg(F.avg("label")).first()[0] or 0.0))
     parts = []
     for fold in range(folds):
         train = labeled.where(F.col("fold") != fold)
         held = labeled.where(F.col("fold") == fold)
         if train.select("label").distinct().count() < 2:
-            parts.append(held.select("ip", F.lit(0.5).alias("bot_score")))
+            parts.append(held.select("ip", base_rate.alias("bot_score")))
             continue
         parts.append(_scores(_classifier().fit(train), held))
     if labeled.select("label").distinct().count() >= 2:
         parts.append(_scores(_classifier().fit(labeled), unlabeled))
     else:
-        parts.append(unlabeled.select("ip", F.lit(0.5).alias("bot_score")))
+        parts.append(unlabeled.select("ip", base_rate.alias("bot_score")))
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
@@ -274,17 +276,25 @@ def hourly_series(cleansed: DataFrame) -> DataFrame:
     )
 
 
+def full_series(series: DataFrame) -> DataFrame:
+    """An hourly series with a row of zeros for every silent hour between its first and last."""
+    span = series.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    every = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("hour"))
+    return every.join(series, "hour", "left").na.fill(0)
+
+
 def hourly_traffic_anomalies(cleansed: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score every logged hour against the log's own daily and weekly pattern.
+    """Score every hour of the logged span against the log's own daily and weekly pattern.
 
     The expected volume of an hour is the median of the same hour of day,
     scaled by its weekday's level relative to all days; the spread is the
     median absolute deviation of the same hour of day.  An hour is flagged
     when its robust z-score of requests, or of the busiest client's share
-    (one client dominating the hour), passes ``threshold``.  The series has
-    one row per hour, so every window here is over a small table.
+    (one client dominating the hour), passes ``threshold``.  Silent hours
+    count as zero requests, so an outage is flagged too.  The series has one
+    row per hour, so every window here is over a small table.
     """
-    series = hourly_series(cleansed).select(
+    series = full_series(hourly_series(cleansed)).select(
         "*",
         F.hour("hour").alias("hod"),
         F.dayofweek("hour").alias("dow"),
@@ -324,55 +334,38 @@ def hourly_traffic_anomalies(cleansed: DataFrame, threshold: float = 3.5) -> Dat
     return out.withColumn("reason", reason).withColumn("is_anomaly", F.col("reason").isNotNull())
 
 
-def request_rate_forecast(cleansed: DataFrame, history_days: int = 14, until=None) -> DataFrame:
+def request_rate_forecast(cleansed: DataFrame, half_life_days: float = 7.0, until=None) -> DataFrame:
     """Requests forecast for each hour of the day after the last logged hour.
 
-    Seasonal-naive with smoothing: for every hour of day, the mean of that hour
-    over the last ``history_days`` days (silent hours count as zero), scaled by
-    the ratio of the last week's volume to the whole history's, with a band of
-    two standard deviations.  ``until`` cuts the history (for backtests).
+    The forecast of an hour of day is its weighted mean over the whole logged
+    span, silent hours counting as zero; a day weighs half as much as one
+    ``half_life_days`` later.  The band is two weighted standard deviations
+    wide on either side.  An hour of day outside a span shorter than a day
+    gets the mean of all hours.  ``until`` cuts the history (for backtests).
     """
-    import datetime as _dt
-
-    spark = cleansed.sparkSession
     series = hourly_series(cleansed).select("hour", "requests")
     if until is not None:
         series = series.where(F.col("hour") < F.lit(until).cast("timestamp_ntz"))
-    last_hour = series.agg(F.max("hour")).first()[0]
-    if last_hour is None:
-        return spark.createDataFrame([], "hour timestamp_ntz, forecast_requests double, low double, high double")
-    last_day = last_hour.replace(hour=0, minute=0, second=0, microsecond=0)
-    first_day = last_day - _dt.timedelta(days=history_days - 1)
-    recent_start = last_day - _dt.timedelta(days=6)
-    next_day = last_day + _dt.timedelta(days=1)
-
-    def hours_from(start, count):
-        return spark.range(count).select(
-            (F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour")
-        )
-
-    history = (
-        hours_from(first_day, history_days * 24)
-        .join(series, "hour", "left")
-        .select("hour", F.coalesce("requests", F.lit(0)).alias("requests"))
+    last = F.max("hour").alias("last")
+    weighed = (
+        full_series(series)
+        .join(series.agg(last), F.lit(True))  # one row
+        .withColumn("weight", F.pow(F.lit(0.5), F.timestamp_diff("HOUR", F.col("hour"), F.col("last")) / (24 * half_life_days)))
     )
-    stats = history.groupBy(F.hour("hour").alias("hod")).agg(
-        F.avg("requests").alias("mean"),
-        F.stddev_pop("requests").alias("sd"),
-        F.avg(F.when(F.col("hour") >= F.lit(recent_start).cast("timestamp_ntz"), F.col("requests"))).alias("recent_mean"),
+    total = F.sum("weight")
+    mean = F.sum(F.col("weight") * F.col("requests")) / total
+    square = F.sum(F.col("weight") * F.col("requests") * F.col("requests")) / total
+    moments = [mean.alias("mean"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("sd")]
+    by_hour = weighed.groupBy(F.hour("hour").alias("hod")).agg(*moments)
+    overall = weighed.agg(last, *[x.alias(f"any_{n}") for x, n in zip(moments, ("mean", "sd"))]).where("last is not null")
+    next_day = F.date_trunc("DAY", "last").cast("timestamp_ntz") + F.expr("interval 1 day")
+    hours = overall.select(
+        "any_mean", "any_sd", F.explode(F.sequence(next_day, next_day + F.expr("interval 23 hours"), F.expr("interval 1 hour"))).alias("hour")
     )
-    totals = stats.agg(F.sum("recent_mean"), F.sum("mean")).first()
-    trend = (totals[0] or 0.0) / max(totals[1] or 0.0, 1.0)
-    forecast = F.col("mean") * F.lit(trend)
-    # both sides hold 24 rows, one per hour of day
-    return (
-        hours_from(next_day, 24)
-        .select("hour", F.hour("hour").alias("hod"))
-        .join(stats, "hod")
-        .select(
-            "hour",
-            forecast.alias("forecast_requests"),
-            F.greatest(forecast - 2 * F.col("sd"), F.lit(0.0)).alias("low"),
-            (forecast + 2 * F.col("sd")).alias("high"),
-        )
+    forecast, sd = F.coalesce("mean", "any_mean"), F.coalesce("sd", "any_sd")
+    return hours.join(by_hour, F.hour("hour") == F.col("hod"), "left").select(
+        "hour",
+        forecast.alias("forecast_requests"),
+        F.greatest(forecast - 2 * sd, F.lit(0.0)).alias("low"),
+        (forecast + 2 * sd).alias("high"),
     )

@@ -25,13 +25,16 @@ HLL_LG_K = 14
 
 
 def approx_clients_per_hour(cleansed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct clients (Na as one client) and exact requests per hour."""
+    """Estimated distinct clients (Na as one client) and exact requests per hour.
+
+    The sketch skips empty text, so every address gets a character before it.
+    """
     filled = cleansed.select(
         hour_bucket(F.coalesce(F.col("datetime"), F.lit("Na"))).alias("day_hour"),
         F.coalesce(F.col("ip"), F.lit("Na")).alias("ip"),
     )
     return filled.groupBy("day_hour").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("clients_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("c"), "ip"), lg_k)).cast("double").alias("clients_estimate"),
         F.count(F.lit(1)).alias("requests"),
     )
 

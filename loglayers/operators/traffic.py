@@ -115,7 +115,7 @@ def error_prone_paths(cleansed: DataFrame, min_requests: int = 20) -> DataFrame:
 
 # The host part of an absolute URL: after "scheme://", up to a port, path,
 # query, fragment or user-info separator.
-_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)"
+_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#@]+)"
 
 
 def referrer_hosts_daily(raw: DataFrame) -> DataFrame:
@@ -245,9 +245,9 @@ FROM grid LEFT JOIN counts USING (hour)
 
 REFERRER_HOSTS_DAILY_SQL = """
 SELECT coalesce(strftime(try_strptime(datetime, '%d/%b/%Y:%H:%M:%S'), '%m-%d-%Y'), 'Na') AS day,
-       lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)', 1)) AS referrer_host,
+       lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#@]+)', 1)) AS referrer_host,
        count(*) AS requests, count(DISTINCT ip) AS clients
 FROM raw_rows
-WHERE regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)', 1) <> ''
+WHERE regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#@]+)', 1) <> ''
 GROUP BY ALL
 """

@@ -45,7 +45,8 @@ def append_new_lines(lines: DataFrame, table_path: str) -> int:
     start = 0
     if loaded is not None:
         fresh = fresh.join(loaded.select("log_file", "line_no"), ["log_file", "line_no"], "left_anti")
-        start = (loaded.agg(F.max("row_id")).first()[0] or -1) + 1
+        last = loaded.agg(F.max("row_id")).first()[0]
+        start = 0 if last is None else last + 1
     raw = raw_layer(parse_access_lines(fresh), keep=["log_file", "line_no"]).drop("row_id")
     numbered = dense_row_numbers(raw, ["log_file", "line_no"], id_col="row_id", first_id=start)
     added = numbered.count()

@@ -13,28 +13,24 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglayers.operators import amplify, clients, layers, merge, models, quality, reports, sketches, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.schemas import LOG_FIELDS
-from loglayers.session import checkpoint_root, new_run_dir, use_utc
+from loglayers.session import checkpoint_root, new_run_dir, table_root, use_utc
 from loglayers.sources import csv, logs, sinks
-from loglayers.sources.tables import load_table, spread
-
-
-# Tables whose rows need CPU-heavy parsing; their scans are spread over all cores.
-_PARSED_TABLES = {"access_lines"}
+from loglayers.sources.tables import load_table
 
 
 def _load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    df = load_table(spark, tables_dir, name)
-    return spread(df) if name in _PARSED_TABLES else df
+    return load_table(spark, tables_dir, name)
 
 
 def warehouse(spark: SparkSession) -> pipeline.Publisher:
-    """Publisher for the layer tables, below the shared checkpoint folder."""
-    return pipeline.Publisher(root=f"{checkpoint_root(spark)}/loglayers/warehouse")
+    """Publisher for the layer tables, in the lasting folder for tables."""
+    return pipeline.Publisher(root=table_root(spark))
 
 
 # ---------------------------------------------------------------- layers
@@ -274,8 +270,9 @@ def _amplify_and_write(spark: SparkSession, tables_dir: str, factor: float, seed
     name = "amplified_log_stripped" if strip else "amplified_log"
     publisher.write(out, name)
     written = publisher.read(spark, name)
-    # each task writes its rows grouped by generation; no global sort of the log
-    sinks.write_access_log(written.sortWithinPartitions("gen"), f"{publisher.root}/{name}_text", mode="append")
+    # each file holds its generations in order, and each generation in random order
+    mixed = written.sortWithinPartitions("gen", F.xxhash64(F.lit(seed), F.lit("order"), "gen", "src_row"))
+    sinks.write_access_log(mixed, f"{publisher.root}/{name}_text", mode="append")
     return written
 
 
@@ -302,7 +299,7 @@ def amplified_logs_to_reports(spark: SparkSession, tables_dir: str, factor: floa
     seeded = _keyed_seed(spark, tables_dir)
     n = seeded.count()
     out = amplify.amplify_log(seeded, math.ceil(factor * n), seed=seed)
-    publisher = pipeline.Publisher(root=f"{checkpoint_root(spark)}/loglayers/warehouse_amplified")
+    publisher = pipeline.Publisher(root=f"{table_root(spark)}/amplified")
     tables = pipeline.fields_to_reports(out.select(*LOG_FIELDS), publisher)
     return tables["log_across_device_log_details"]
 

@@ -18,13 +18,19 @@ from loglayers.operators.reports import across_device_counts, number_across, num
 from loglayers.schemas import ACROSS_TABLE, CLEANSED_TABLE, CURATED_TABLE, PER_DEVICE_TABLE, RAW_TABLE
 from loglayers.sources.logs import parse_access_lines
 from loglayers.sources.sinks import publish
+from loglayers.sources.versions import current_version, new_version
+
+#: Formats without transactions of their own.
+PLAIN_FILES = {"parquet", "orc", "csv", "json", "text", "avro"}
 
 
 @dataclass(frozen=True)
 class Publisher:
     """Where and how layer tables are published.
 
-    ``root`` is a folder for file formats (one sub-folder per table); for a
+    ``root`` is a folder (one sub-folder per table); plain files are written
+    as a new version that readers switch to once it is finished, and other
+    path-based formats replace the table in their own transaction.  For a
     table connector give ``fmt`` and ``options`` and leave ``root`` empty, and
     table names are passed as ``dbtable``.
     """
@@ -37,10 +43,15 @@ class Publisher:
         return f"{self.root.rstrip('/')}/{table}" if self.root else table
 
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        publish(df, self.target(table), fmt=self.fmt, options=self.options, partition_by=partition_by)
+        target = self.target(table)
+        if self.root and self.fmt in PLAIN_FILES:
+            target = new_version(target)
+        publish(df, target, fmt=self.fmt, options=self.options, partition_by=partition_by)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.format(self.fmt).options(**(self.options or {}))
+        if self.root and self.fmt in PLAIN_FILES:
+            return reader.load(current_version(spark, self.target(table)))
         if self.root:
             return reader.load(self.target(table))
         return reader.option("dbtable", table).load()

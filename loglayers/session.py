@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+TABLES_KEY = "spark.loglayers.tables.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -43,6 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def table_root(spark: SparkSession) -> str:
+    """The lasting folder for published tables, the same in every application.
+
+    ``spark.loglayers.tables.dir`` names it; by default it lies in the
+    session's warehouse folder.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return spark.conf.get(TABLES_KEY, f"{warehouse}/loglayers").rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/loglayers/{purpose}/{uuid.uuid4().hex}"

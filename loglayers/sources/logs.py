@@ -53,10 +53,11 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     numbered = lines.join(splits, ["__path", "__block"])
     # file_path is a URI; the relative name is whatever follows the root folder.
     root_tail = F.lit(root_uri.split(":", 1)[-1].rstrip("/") + "/")
-    path_no_scheme = F.regexp_replace(F.col("__path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(F.col("__path"), F.lit("+"), F.lit("%2B")))
+    path_no_scheme = F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
     rel = F.substr(path_no_scheme, F.length(root_tail) + 1)
     return numbered.select(
-        F.when(F.startswith(path_no_scheme, root_tail), rel).otherwise(F.col("__path")).alias("log_file"),
+        F.when(F.startswith(path_no_scheme, root_tail), rel).otherwise(path).alias("log_file"),
         (F.col("__lines_before") + F.col("__pos") - F.col("__first_pos") + 1).cast("long").alias("line_no"),
         F.col("line"),
     )

@@ -19,14 +19,14 @@ def publish(
 ) -> None:
     """Write ``df`` through any installed connector, replacing the target by default.
 
-    ``target`` is a path for file formats, or a table name passed as the
-    ``dbtable`` option for table connectors (JDBC and warehouse connectors).
-    Failures propagate.
+    ``target`` is a path (anything with a slash), or a table name passed as
+    the ``dbtable`` option for table connectors (JDBC and warehouse
+    connectors).  Failures propagate.
     """
     writer = df.write.format(fmt).mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt in {"parquet", "orc", "csv", "json", "text", "avro"}:
+    if "/" in target:
         writer.save(target)
     else:
         writer.option("dbtable", target).save()
@@ -47,20 +47,26 @@ def save_catalog_table(
 
 def read_by_day(spark: SparkSession, target: str) -> DataFrame:
     """A table written by ``publish_by_day``, with ``day`` as text."""
-    return spark.read.parquet(target).withColumn("day", F.col("day").cast("string"))
+    rows = spark.read.parquet(target).withColumn("day", F.col("day").cast("string"))
+    return rows.where(F.coalesce(*[F.col(c).cast("string") for c in rows.columns if c != "day"]).isNotNull())
 
 
 def publish_by_day(df: DataFrame, target: str, days: list[str] | None = None) -> None:
     """Write rows partitioned by ``day`` (``MM-dd-yyyy``, ``Na`` without a time).
 
     Only the days present in the written rows are replaced (dynamic partition
-    overwrite); with ``days`` only those days are written.
+    overwrite); with ``days`` only those days are written.  A named day
+    without rows any more is replaced by one row of nulls, which
+    ``read_by_day`` leaves out.
     """
     from loglayers.functions import day_bucket
 
     rows = df.withColumn("day", day_bucket(F.col("datetime")))
     if days is not None:
         rows = rows.where(F.col("day").isin(days))
+        named = df.sparkSession.createDataFrame([(day,) for day in days], "day string")
+        emptied = named.join(rows.select("day").distinct(), "day", "left_anti")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
     # rebalance lets adaptive execution split a day that holds a large share
     # of the rows into several write tasks instead of one.
     (
@@ -86,8 +92,12 @@ LOG_TEXT_OPTIONS = {
 
 
 def format_log_line(df: DataFrame) -> DataFrame:
-    """One ``line`` column of combined-log text from the ten log fields."""
-    return df.select(F.to_csv(F.struct(*[F.col(c) for c in LOG_FIELDS]), LOG_TEXT_OPTIONS).alias("line"))
+    """One ``line`` column of combined-log text from the ten log fields.
+
+    A row of ten nulls begins with an empty quoted field, since a blank line is no row.
+    """
+    line = F.to_csv(F.struct(*[F.col(c) for c in LOG_FIELDS]), LOG_TEXT_OPTIONS)
+    return df.select(F.when(F.trim(line) == "", F.concat(F.lit('""'), line)).otherwise(line).alias("line"))
 
 
 def write_access_log(df: DataFrame, path: str, mode: str = "append") -> None:

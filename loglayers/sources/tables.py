@@ -12,17 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks when the scan gives fewer.
-
-    Parsing log lines is CPU-bound.  A table stored as a few large row
-    groups is read by a few tasks, leaving cores idle; a round-robin
-    repartition then pays one shuffle to use them all.  Scans that already
-    have enough splits (the normal case on a cluster) are left alone.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

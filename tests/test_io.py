@@ -111,9 +111,10 @@ def test_by_day_publish_replaces_only_written_days(spark):
     cleansed = load_table(spark, folder, "cleansed_rows")
     assert back.count() == cleansed.count()
     assert back.select("row_id").distinct().count() == cleansed.count()
-    # rewriting one day with other rows leaves every other day alone
+    # a named day without rows any more is emptied; every other day stays
+    day = F.coalesce(F.substring("datetime", 1, 10), F.lit("")) == "01-01-2024"
     sinks.publish_by_day(cleansed.where(F.col("row_id") < 0), target, days=["01-01-2024"])
-    assert sinks.read_by_day(spark, target).count() == cleansed.count()
+    assert sinks.read_by_day(spark, target).count() == cleansed.where(~day).count()
     one = cleansed.where(F.substring("datetime", 1, 10) == "01-01-2024").limit(3)
     sinks.publish_by_day(one, target)
     assert sinks.read_by_day(spark, target).where("day = '01-01-2024'").count() == 3
