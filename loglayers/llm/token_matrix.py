@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglayers.llm.texthash import slices
-from loglayers.llm.tokens import cuts, default_vocabulary, encoder
+from loglayers.llm.tokens import cuts, default_vocabulary, encoder, token_ids
 
 MATRIX = (
     "ids binary, position_ids binary, cumulative_lengths array<int>, "
@@ -112,7 +112,7 @@ def token_matrix(
         for batch in batches:
             for part in slices(batch, 1):
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    found = np.array([*coder.encode_ordinary(text.as_py() or ""), end_id], "<u2")
+                    found = np.array([*token_ids(coder, text.as_py()), end_id], "<u2")
                     held += [(doc_id, k, s, found[s : s + n]) for k, (s, n) in enumerate(cuts(len(found), capacity))]
                     tokens += len(found)
                     if tokens >= chunk_tokens:

@@ -16,6 +16,8 @@ from loglayers.llm.texthash import slices
 
 #: How the byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that the vocabularies read as one token of its own, numbered after all ranks.
+END_MARK = "<|endoftext|>"
 
 
 def default_vocabulary() -> str:
@@ -28,7 +30,12 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     """The encoder of a rank file (one base64 token and its rank a line), kept for the process."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
+
+
+def token_ids(code: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The ids of a text; a null text has none."""
+    return code.encode(text or "", allowed_special="all")
 
 
 def cuts(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -51,12 +58,12 @@ def token_pieces(
     vocabulary = vocabulary or default_vocabulary()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = encoder(vocabulary).encode_ordinary
+        code = encoder(vocabulary)
         for batch in batches:
             for part in slices(batch, 1):
                 rows = []
                 for k, text in enumerate(part.column(1)):
-                    ids = np.array([*code(text.as_py() or ""), end_id], "<u4")
+                    ids = np.array([*token_ids(code, text.as_py()), end_id], "<u4")
                     rows += [(k, i, s, n, ids[s : s + n].tobytes()) for i, (s, n) in enumerate(cuts(len(ids), capacity))]
                 at, piece, start, length, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

@@ -79,7 +79,6 @@ def test_pieces_hold_the_tokenizer_ids_and_pack_without_gaps(spark):
     pieces = tokens.token_pieces(documents(spark, texts), 32)
     rows = sorted(pieces.collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.piece))
     model = Tokenizer.from_file(tokens.default_vocabulary().replace(".tiktoken", ".json"))
-    model.encode_special_tokens = True
     for key, text in texts.items():
         own = [r for r in rows if r.doc_id == key]
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in own])
