@@ -58,12 +58,12 @@ def close_open_quote(line: Column) -> Column:
     ).otherwise(line)
 
 
-def split_log_line(line: Column) -> Column:
-    """A struct of the ten log fields, each a string or null.
+def split_log_line(line: Column, fields: str = LOG_DDL) -> Column:
+    """A struct of the log fields (by default the usual ten), each a string or null.
 
     A quoted empty field (``""``) is null like an unquoted empty one: the
     reader's empty value equals its null marker.  The struct is one
     ``from_csv`` call; select it once and take fields from that column, so
     each line is parsed once.
     """
-    return F.from_csv(close_open_quote(line), LOG_DDL, LOG_CSV_OPTIONS)
+    return F.from_csv(close_open_quote(line), fields, LOG_CSV_OPTIONS)

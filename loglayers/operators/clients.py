@@ -9,17 +9,17 @@ client and hour) are stitched together afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglayers.functions import cleansed_time, hour_start
 from loglayers.operators.projection import project_once
 
 
-def timed_requests(cleansed: DataFrame) -> DataFrame:
-    """Rows with an address and a parsable time: ``ip`` and wall-clock ``time``."""
+def timed_requests(cleansed: DataFrame, *more: str | Column) -> DataFrame:
+    """Rows with an address and a parsable time: ``ip``, wall-clock ``time`` and ``more`` columns."""
     present = cleansed.where(F.col("ip").isNotNull() & F.col("datetime").isNotNull())
-    return project_once(present, F.col("ip"), cleansed_time(F.col("datetime")).alias("time")).where(
+    return project_once(present, F.col("ip"), cleansed_time(F.col("datetime")).alias("time"), *more).where(
         F.col("time").isNotNull()
     )
 
@@ -68,21 +68,17 @@ def client_traffic_spikes(cleansed: DataFrame, min_requests: int = 20, factor: f
     )
 
 
-def client_sessions(cleansed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Split each client's requests into visits separated by more than ``gap_seconds``.
+def number_sessions(points: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``session_no`` to rows that are unique in ``ip`` and ``time``.
 
-    Requests at equal times stay together and copies count.  Sessions are
+    A silence of more than ``gap_seconds`` begins a new session.  Sessions are
     found inside hourly chunks in parallel; a per-chunk summary (first and
     last time, local session count) then decides, chunk by chunk, whether a
     chunk's first session continues the previous chunk's last one, and gives
     each chunk its offset in the client's session numbering.
     """
-    points = (
-        timed_requests(cleansed)
-        .groupBy("ip", "time")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("chunk", hour_start(F.col("time")))
-    )
+    columns = points.columns
+    points = points.withColumn("chunk", hour_start(F.col("time")))
     in_chunk = Window.partitionBy("ip", "chunk").orderBy("time")
     prev = F.lag("time").over(in_chunk)
     starts = F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("time")) > gap_seconds), 1).otherwise(0)
@@ -101,16 +97,64 @@ def client_sessions(cleansed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.coalesce(F.sum("n_local").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
         F.sum("continues").over(by_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("merged"),
     )
-    numbered = points.join(chunks, ["ip", "chunk"]).select(
-        "ip", "time", "n", (F.col("before") + F.col("local_no") - F.col("merged")).cast("long").alias("session_no")
+    return points.join(chunks, ["ip", "chunk"]).select(
+        *columns, (F.col("before") + F.col("local_no") - F.col("merged")).cast("long").alias("session_no")
     )
-    return numbered.groupBy("ip", "session_no").agg(
+
+
+def client_sessions(cleansed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Split each client's requests into visits separated by more than ``gap_seconds``.
+
+    Requests at equal times stay together and copies count.
+    """
+    points = timed_requests(cleansed).groupBy("ip", "time").agg(F.count(F.lit(1)).alias("n"))
+    return number_sessions(points, gap_seconds).groupBy("ip", "session_no").agg(
         F.min("time").alias("session_start"),
         F.max("time").alias("session_end"),
         F.sum("n").cast("long").alias("requests"),
     )
 
 
+def visit_landing_pages(cleansed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per day and first target (``Na``: none): visits that begin there, those of one request, and all their requests.
+
+    Visits are those of ``client_sessions``; of requests at the same time the smallest ``row_id`` is the first.
+    """
+    points = (
+        timed_requests(cleansed, "row_id", F.coalesce("request", F.lit("Na")).alias("request"))
+        .groupBy("ip", "time")
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("request", "row_id").alias("request"))
+    )
+    visits = number_sessions(points, gap_seconds).groupBy("ip", "session_no").agg(
+        F.to_date(F.min("time")).alias("day"), F.min_by("request", "time").alias("landing"), F.sum("n").alias("n")
+    )
+    return visits.groupBy("day", "landing").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("n") == 1).alias("single_visits"), F.sum("n").alias("requests")
+    )
+
+
+def client_retention_weekly(cleansed: DataFrame) -> DataFrame:
+    """Of the clients first seen in each week (named by its Monday), how many return in each later week of the log."""
+    week = F.to_date(F.date_trunc("week", "time")).alias("week")
+    active = timed_requests(cleansed).select("ip", week).distinct()
+    cohort = F.min("week").over(Window.partitionBy("ip")).alias("cohort_week")
+    weekly = active.select(cohort, "week").groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("clients"))
+    # From here on there is one row per pair of weeks.
+    last = F.max("week").over(Window.partitionBy(F.lit(0))).alias("last_week")
+    later = F.expr("cast(datediff(week, cohort_week) / 7 as int)").alias("later")
+    by_cohort = weekly.select("cohort_week", "clients", later, last).groupBy("cohort_week", "last_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("later", "clients"))).alias("clients")
+    )
+    weeks = F.expr("explode(sequence(0, cast(datediff(last_week, cohort_week) / 7 as int)))").alias("weeks_later")
+    return by_cohort.select("cohort_week", weeks, "clients").select(
+        "cohort_week",
+        "weeks_later",
+        F.expr("clients[0]").alias("cohort_clients"),
+        F.expr("coalesce(clients[weeks_later], 0L)").alias("active_clients"),
+        F.expr("coalesce(clients[weeks_later], 0L) / clients[0]").alias("retention"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over a ``cleansed_rows`` view.
 _TIMED_SQL = """timed AS (
   SELECT ip, try_strptime(datetime, '%m-%d-%Y:%H:%M:%S') AS time FROM cleansed_rows
@@ -160,3 +204,33 @@ SELECT ip, CAST(session_no AS BIGINT) AS session_no, min(time) AS session_start,
        max(time) AS session_end, count(*) AS requests
 FROM numbered GROUP BY ip, session_no
 """
+
+VISIT_LANDING_PAGES_SQL = """
+WITH timed AS (
+  SELECT ip, row_id, coalesce(request, 'Na') AS request, try_strptime(datetime, '%m-%d-%Y:%H:%M:%S') AS time
+  FROM cleansed_rows WHERE ip IS NOT NULL AND try_strptime(datetime, '%m-%d-%Y:%H:%M:%S') IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(epoch(time) - epoch(lag(time) OVER (PARTITION BY ip ORDER BY time, row_id)) > 1800, true) AS new
+  FROM timed),
+numbered AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY ip ORDER BY time, row_id) AS visit FROM marked),
+visits AS (
+  SELECT CAST(min(time) AS DATE) AS day, arg_min(request, (time, row_id)) AS landing, count(*) AS n
+  FROM numbered GROUP BY ip, visit)
+SELECT day, landing, count(*) AS visits, count(*) FILTER (WHERE n = 1) AS single_visits, CAST(sum(n) AS BIGINT) AS requests
+FROM visits GROUP BY day, landing
+"""
+
+CLIENT_RETENTION_WEEKLY_SQL = f"""
+WITH {_TIMED_SQL},
+active AS (SELECT DISTINCT ip, CAST(date_trunc('week', time) AS DATE) AS week FROM timed),
+cohorts AS (SELECT ip, min(week) AS cohort_week FROM active GROUP BY ip),
+sizes AS (SELECT cohort_week, count(*) AS cohort_clients FROM cohorts GROUP BY cohort_week),
+grid AS (
+  SELECT *, unnest(range(0, (SELECT max(week) FROM active) - cohort_week + 1, 7)) // 7 AS weeks_later FROM sizes),
+returned AS (
+  SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(*) AS n
+  FROM active JOIN cohorts USING (ip) GROUP BY ALL)
+SELECT cohort_week, CAST(weeks_later AS INTEGER) AS weeks_later, cohort_clients, coalesce(n, 0) AS active_clients,
+       coalesce(n, 0) / cohort_clients AS retention
+FROM grid LEFT JOIN returned USING (cohort_week, weeks_later)
+"""

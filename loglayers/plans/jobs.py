@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglayers.operators import amplify, clients, layers, merge, models, quality, reports, sketches, topk, traffic
+from loglayers.operators import amplify, clients, latency, layers, merge, models, quality, reports, sketches, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.schemas import LOG_FIELDS
 from loglayers.session import checkpoint_root, new_run_dir, table_root, use_utc
@@ -174,6 +174,32 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clients.client_sessions(_load(spark, tables_dir, "cleansed_rows"))
 
 
+def visit_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and target: visits that begin there and how many go no further."""
+    return clients.visit_landing_pages(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def client_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's new clients return in every later week."""
+    return clients.client_retention_weekly(_load(spark, tables_dir, "cleansed_rows"))
+
+
+def request_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response-time percentiles per log hour."""
+    return latency.request_latency_hourly(_load(spark, tables_dir, "timed_lines"))
+
+
+def route_latency_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes whose median response time rose by half or more within a week."""
+    return latency.route_latency_regressions(_load(spark, tables_dir, "timed_lines"))
+
+
+def bot_free_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both hourly reports without clients reviewed as bots; return the hours with the requests removed."""
+    cleansed, verdicts = _load(spark, tables_dir, "cleansed_rows"), _load(spark, tables_dir, "client_verdicts")
+    return pipeline.publish_without_bots(cleansed, verdicts, warehouse(spark))
+
+
 # ---------------------------------------------------------------- data quality
 
 

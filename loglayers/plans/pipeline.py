@@ -12,7 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loglayers.functions import hour_bucket
 from loglayers.operators.layers import cleansed_layer, raw_layer
 from loglayers.operators.reports import across_device_counts, number_across, number_per_device, per_device_counts
 from loglayers.schemas import ACROSS_TABLE, CLEANSED_TABLE, CURATED_TABLE, PER_DEVICE_TABLE, RAW_TABLE
@@ -99,6 +101,31 @@ def publish_curated(cleansed: DataFrame, publisher: Publisher) -> dict[str, Data
     }
 
 
+def publish_without_bots(cleansed: DataFrame, verdicts: DataFrame, publisher: Publisher) -> DataFrame:
+    """Publish both hourly reports without the clients whose latest clear review says bot.
+
+    Where reviews of the same time disagree, the client is a bot.  Returns
+    every hour of ``cleansed`` with the all-client counts that remain and
+    ``removed_requests``.
+    """
+    spark, verdict = cleansed.sparkSession, F.lower(F.trim("verdict"))
+    bots = (
+        verdicts.where(verdict.isin("bot", "human"))
+        .groupBy("ip")
+        .agg(F.max(F.struct("reviewed_at", (verdict == "bot").alias("bot")))["bot"].alias("bot"))
+        .where("bot")
+    )
+    flagged = cleansed.select("ip", "datetime", "method").join(bots, "ip", "left")
+    per_device, across = f"{PER_DEVICE_TABLE}_without_bots", f"{ACROSS_TABLE}_without_bots"
+    publisher.write(number_per_device(per_device_counts(flagged.where("bot is null"))), per_device)
+    counts = across_device_counts(publisher.read(spark, per_device).drop("row_id"))
+    publisher.write(number_across(counts), across)
+    hour = hour_bucket(F.coalesce("datetime", F.lit("Na"))).alias("day_hour")
+    removed = flagged.groupBy(hour).agg(F.count_if("bot").alias("removed_requests"))
+    kept = publisher.read(spark, across).drop("row_id")
+    return removed.join(kept, "day_hour", "left").fillna(0).select(*kept.columns, "removed_requests")
+
+
 def logs_to_reports(access_lines: DataFrame, publisher: Publisher) -> dict[str, DataFrame]:
     """The whole flow: shipped lines to the five published tables."""
     return raw_to_reports(publish_raw(access_lines, publisher), publisher)
