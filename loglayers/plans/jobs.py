@@ -237,10 +237,13 @@ def utc_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduped_per_device_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-client hourly report counting each log-file line once."""
-    lines = quality.first_deliveries(_load(spark, tables_dir, "access_lines"))
-    raw = layers.raw_layer(logs.parse_access_lines(lines))
-    return reports.per_device_hourly(layers.cleansed_layer(raw))
+    """Per-client hourly report counting each log-file line once, at its first delivery."""
+    keys = ["log_file", "line_no", "shipped_at"]
+    raw = layers.raw_layer(logs.parse_access_lines(_load(spark, tables_dir, "access_lines")), keep=keys)
+    # Repeats are dropped after parsing, so only the three counted fields are shuffled.
+    counted = F.struct("ip", "datetime", "method")
+    first = layers.cleansed_layer(raw, keep=keys).groupBy("log_file", "line_no").agg(F.min_by(counted, "shipped_at").alias("first"))
+    return reports.per_device_hourly(first.select("first.*"))
 
 
 # ---------------------------------------------------------------- published reports
@@ -399,7 +402,7 @@ def bot_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every client for being automated, learning from manual reviews."""
     checkpoint_root(spark)
     parsed = logs.parse_access_lines(_load(spark, tables_dir, "access_lines"))
-    features = models.client_features(parsed).checkpoint(eager=True)
+    features = models.client_features(parsed).select("ip", *models.BOT_MODEL_FEATURES).checkpoint()
     labels = models.review_labels(_load(spark, tables_dir, "client_verdicts"))
     return models.bot_client_scores(features, labels)
 

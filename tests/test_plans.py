@@ -46,6 +46,10 @@ BATCH_JOBS = [
     "zone_mismatch_lines",
     "referrer_hosts_daily",
     "server_health_hourly",
+    "visit_landing_pages",
+    "client_retention_weekly",
+    "request_latency_hourly",
+    "route_latency_regressions",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -94,3 +98,13 @@ def test_validation_splits_each_line_once(spark):
     validated = quality.validate_lines(lines)
     for out in (quality.quarantined(validated), quality.valid_fields(validated)):
         assert _plan(out).count("from_csv") == 1
+
+
+def test_repeats_are_dropped_without_moving_whole_lines(spark):
+    from loglayers.operators import layers, quality
+    from loglayers.sources import logs
+
+    folder = tables_dir("odd")
+    lines = quality.first_deliveries(load_table(spark, folder, "access_lines"))
+    expected = reports.per_device_hourly(layers.cleansed_layer(layers.raw_layer(logs.parse_access_lines(lines))))
+    assert sorted(map(tuple, jobs.deduped_per_device_hourly(spark, folder).collect())) == sorted(map(tuple, expected.collect()))
