@@ -2,8 +2,9 @@
 
 Equal vectors are folded first.  The vectors of each group (label) are dealt
 into shards of bounded size, one graph each, and every vector is searched in
-every shard of its group.  A sample of searches is audited against all vectors
-of the shard, and beams widen until the audit passes.  Links are confirmed by
+every shard of its group.  Samples of searches, some of them for planted near
+copies, are audited against all vectors of the shard, and beams widen until the
+audit passes; where none does, all vectors are compared.  Links are confirmed by
 cosine in double precision; tasks return counts and component labels, not pairs.
 """
 
@@ -21,6 +22,7 @@ from loglayers.llm.hnsw import Graph
 from loglayers.session import checkpoint_root
 
 SLACK = 1e-4  # single-precision scores may fall short by less
+WIDEST_BEAM = 256  # wider searches take far longer than comparing all vectors
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -29,11 +31,16 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def pass_audit(graph: Graph, queries: np.ndarray, least: float, recall: float, sample: int = 1024) -> int:
-    """The narrowest beam (32, 64, ...) that finds ``recall`` of the links of sampled queries."""
+def near_copies(vectors: np.ndarray, similarity: float) -> np.ndarray:
+    """A vector for each of ``vectors`` (rows of length 1), with a cosine of ``similarity`` or little more to it."""
+    noise = unit(np.random.default_rng(1).normal(size=vectors.shape))
+    return unit(vectors + np.sqrt(1 - similarity**2) * noise)
+
+
+def pass_audit(graph: Graph, queries: np.ndarray, least: float, recall: float, beam: int = 32, sample: int = 1024) -> int:
+    """The narrowest beam (``beam`` or a doubling of it) that finds ``recall`` of the links of sampled queries; 0 if none does."""
     some = queries[np.random.default_rng(0).permutation(len(queries))[:sample]].astype(np.float32)
-    beam = 32
-    while beam < len(graph.vectors):
+    while 0 < beam <= min(WIDEST_BEAM, len(graph.vectors)):
         true = missed = 0
         for first in range(0, len(some), 128):
             part = some[first : first + 128]
@@ -41,9 +48,9 @@ def pass_audit(graph: Graph, queries: np.ndarray, least: float, recall: float, s
             true += links.sum()
             missed += (links & ~graph.within(part, least, beam)).sum()
         if missed <= (1 - recall) * true:
-            break
+            return beam
         beam *= 2
-    return beam
+    return 0
 
 
 def links_between(
@@ -54,10 +61,14 @@ def links_between(
     names, at = np.unique(np.concatenate([ids, query_ids]), return_inverse=True)
     labels, links = np.arange(len(names)), np.zeros(len(names), np.int64)
     touched = np.zeros(len(names), bool)
-    beam = pass_audit(graph, queries, similarity - SLACK, recall)
+    least, beam = similarity - SLACK, 32
+    # The queries may have no links here to audit; the graph's own vectors and near copies of them always do.
+    for asked in (vectors, near_copies(vectors, similarity), queries):
+        beam = pass_audit(graph, asked, least, recall, beam)
     for first in range(0, len(queries), 128):
         part, part_ids = queries[first : first + 128], query_ids[first : first + 128]
-        found = graph.within(part.astype(np.float32), similarity - SLACK, beam)
+        single = part.astype(np.float32)
+        found = graph.within(single, least, beam) if beam else single @ graph.vectors.T >= least
         near = np.flatnonzero(found.any(0))
         sure = found[:, near] & (part @ vectors[near].T >= similarity) & (part_ids[:, None] != ids[near][None, :])
         query, node = np.nonzero(sure)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglayers.llm import (
-    inner_products, mixing, near_vectors, packing, quality, sharding, similar_text, token_matrix, tokens, url_rules, warc,
+    hnsw, inner_products, mixing, near_vectors, packing, quality, sharding, similar_text, token_matrix, tokens, url_rules, warc,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -190,6 +190,20 @@ def test_near_vectors_match_brute_force(spark):
         assert all(found[k].kept and found[k].n_links == 0 for k in range(1000, 1006))
 
 
+@pytest.mark.parametrize("size", [20, 2000])
+def test_rare_links_are_found_where_the_graph_cannot_lead_to_them(size):
+    x = unit_rows(0, size)
+    queries = np.concatenate([unit_rows(1, 5000), x[-3:] + 0.02 * unit_rows(2, 3)])
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    graph = hnsw.Graph.stored(x, [np.full((size, 4), -1, np.int32)])  # no vector has neighbours
+    ids, query_ids = np.arange(size), size + np.arange(len(queries))
+    found = near_vectors.links_between(ids, np.ones(size, int), x, graph, query_ids, queries, 0.98, 0.9999)
+    query, node = np.nonzero(queries @ x.T >= 0.98)
+    assert len(query) >= 3
+    assert found[found["links"] > 0]["id"].tolist() == sorted(set(query_ids[query]))
+    assert found["links"].sum() == len(query)
+
+
 def test_top_products_match_brute_force_with_ties(spark):
     x = np.random.default_rng(5).integers(-3, 4, (300, 6))
     rows = [(int(k), v.tolist()) for k, v in enumerate(x)] + [(400, None), (401, [1, None, 1, 1, 1, 1]), (None, [1] * 6), (402, [7])]
