@@ -24,9 +24,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return similar_text.one_of_each_class(docs)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of scarce languages until the token shares meet their targets."""
-    return mixing.draw_mix(docs, mixing.mix_documents(docs, docs, jobs.LANGUAGE_TARGETS))
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat documents of scarce sources until the token shares meet their targets."""
+    return mixing.draw_mix(docs, jobs.mix_sources(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("keep good documents", keep_good_documents),
     ("drop near copies", drop_near_copies),
-    ("mix languages", mix_languages),
+    ("mix sources", mix_sources),
     ("pack sequences", pack),
 ]
 

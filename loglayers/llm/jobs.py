@@ -27,7 +27,9 @@ from loglayers.sources.tables import load_table
 
 #: Tokens in a training sequence.
 SEQUENCE_TOKENS = 2048
-#: Wanted shares of the languages in the training mix.
+#: Wanted shares of the sources in the training mix: the largest is held to a quarter, the others count alike.
+SOURCE_TARGETS = {"src0": 0.24} | {f"src{k}": 0.04 for k in range(1, 20)}
+#: Wanted shares of the languages in a mix by language.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
 
 #: Hosts and paths whose pages are taken or left; the longest fitting rule decides.
@@ -63,6 +65,16 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """How often each document is drawn for the sources to meet their target shares of tokens."""
+    return mixing.mix_documents(docs, docs, SOURCE_TARGETS, domain_col="source", stated_col="source")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored documents' draws for a mix by source."""
+    return mix_sources(load_table(spark, tables_dir, "documents"))
+
+
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is drawn for the languages to meet their target shares of tokens."""
     docs = load_table(spark, tables_dir, "documents")

@@ -1,7 +1,7 @@
 """Mixing documents so that expected tokens per domain meet target weights.
 
-A classifier taught by a labelled table gives every document a probability for
-each domain.  Projected gradient descent then finds how often each document
+A document is in the domain that it states, or a classifier taught by a labelled
+table gives it a probability for each domain.  Projected gradient descent then finds how often each document
 should be drawn: the least-squares fit of the expected token totals to the
 targets, over rates that may not fall below a floor.  Everything runs as
 DataFrame operations; the driver sees only totals per domain.
@@ -41,7 +41,7 @@ def word_evidence(labelled: DataFrame, domains: list[str], text_col: str, domain
 
 def domain_posteriors(
     docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str, text_col: str, domain_col: str,
-    keep: tuple[str, ...] = (), buckets: int = 4096, most_labelled: int = 10_000, independent_words: int = 20,
+    keep: tuple[str, ...] = (), stated_col: str | None = None, buckets: int = 4096, most_labelled: int = 10_000, independent_words: int = 20,
 ) -> DataFrame:
     """The id, the ``keep`` columns, ``tokens`` (words) and ``posterior``, a probability for each of ``domains``.
 
@@ -50,7 +50,8 @@ def domain_posteriors(
     hashed words.  Neighbouring words repeat each other's evidence, so a text
     counts as ``independent_words`` words at most; texts of mixed domains
     thereby get mixed posteriors.  A text without words is in all domains
-    alike, and so is every text when nothing is labelled.
+    alike, and so is every text when nothing is labelled.  Documents whose
+    ``stated_col`` names one of ``domains`` are in that domain alone.
     """
     known = labelled.where(F.col(domain_col).isin(domains) & F.col(text_col).isNotNull())
     share = min(1.0, most_labelled / max(known.count(), 1))
@@ -58,11 +59,15 @@ def domain_posteriors(
     evidence = word_evidence(known, domains, text_col, domain_col, buckets)
 
     empty = (F.col("words")[0] == "").cast("int") + (F.element_at("words", -1) == "").cast("int")
-    hashed = docs.select(id_col, *keep, _words(text_col).alias("words")).select(
+    stated = F.lit(None).cast("string")
+    if stated_col is not None:
+        stated = F.when(F.col(stated_col).isin(domains), F.col(stated_col))
+    hashed = docs.select(id_col, *keep, stated.alias("stated"), _words(text_col).alias("words")).select(
         id_col,
         *keep,
+        "stated",
         F.greatest(F.size("words") - empty, F.lit(0)).alias("tokens"),
-        F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(buckets))).alias("hashed"),
+        F.when(F.col("stated").isNull(), F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(buckets)))).alias("hashed"),
     )
     weigh = F.least(F.lit(1.0), F.lit(float(independent_words)) / F.size("hashed"))
 
@@ -71,12 +76,17 @@ def domain_posteriors(
         return F.aggregate("hashed", F.lit(0.0), lambda total, bucket: total + F.get(table, bucket)) * weigh
 
     names = [f"log_{k}" for k in range(len(domains))]
-    scored = hashed.select(id_col, *keep, "tokens", *[log_likelihood(row).alias(n) for row, n in zip(evidence, names)])
+    scored = hashed.select(id_col, *keep, "stated", "tokens", *[log_likelihood(row).alias(n) for row, n in zip(evidence, names)])
     likely = [F.exp(F.col(n) - F.greatest(*names)) if len(names) > 1 else F.lit(1.0) for n in names]
-    scored = scored.select(id_col, *keep, "tokens", F.array(*likely).alias("likely"))
+    scored = scored.select(id_col, *keep, "stated", "tokens", F.array(*likely).alias("likely"))
     total = F.aggregate("likely", F.lit(0.0), lambda a, x: a + x)
     even = F.array(*[F.lit(1.0 / len(domains))] * len(domains))
-    posterior = F.when(F.col("tokens") > 0, F.transform("likely", lambda x: x / total)).otherwise(even)
+    alone = F.transform(F.array(*map(F.lit, domains)), lambda domain: (domain == F.col("stated")).cast("double"))
+    posterior = (
+        F.when(F.col("stated").isNotNull(), alone)
+        .when(F.col("tokens") > 0, F.transform("likely", lambda x: x / total))
+        .otherwise(even)
+    )
     return scored.select(id_col, *keep, "tokens", posterior.alias("posterior"))
 
 
@@ -131,6 +141,7 @@ def mix_documents(
     text_col: str = "text",
     domain_col: str = "lang",
     source_col: str = "source",
+    stated_col: str | None = None,
     least_rate: float = 1.0,
     seed: int = 1,
 ) -> DataFrame:
@@ -141,10 +152,13 @@ def mix_documents(
     on average.  With the default floor of 1 every document appears, and
     scarce domains are repeated.  A null text has no tokens.  Rows that
     repeat an id are drawn alike.
+
+    Texts decide the domain, unless ``stated_col`` names a column of ``docs``
+    that does; then only rows that state none of the targets go by their text.
     """
     checkpoint_root(docs.sparkSession)
     posteriors = domain_posteriors(
-        docs, labelled, list(targets), id_col, text_col, domain_col, keep=(source_col,)
+        docs, labelled, list(targets), id_col, text_col, domain_col, keep=(source_col,), stated_col=stated_col
     ).checkpoint()
     rated = fit_rates(posteriors, list(targets.values()), least_rate)
     uniform = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 30)) / float(1 << 30)

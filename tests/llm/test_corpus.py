@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loglayers.llm import (
-    hnsw, inner_products, mixing, near_vectors, packing, quality, sharding, similar_text, token_matrix, tokens, url_rules, warc,
+    hnsw, inner_products, jobs, mixing, near_vectors, packing, quality, sharding, similar_text, token_matrix, tokens, url_rules, warc,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -169,6 +170,18 @@ def test_rates_meet_their_targets(spark):
     assert drawn.columns == docs.columns and drawn.select("doc_id").distinct().count() == 401
 
 
+def test_sources_meet_their_targets_whatever_their_texts(spark):
+    # A third of the rows come from one source, and texts say nothing about theirs.
+    sources = [f"src{k % 20 if k % 3 else 0}" for k in range(3000)]
+    rows = [(k, " ".join(words(k, 20)), "en", source, 1) for k, source in enumerate(sources)]
+    docs = spark.createDataFrame([*rows, (3000, "no source", "en", None, 1), (3001, "no target", "en", "new", 1)], DOCS)
+    drawn = corpus_pipeline.mix_sources(spark, docs, "")
+    counts = {r.source: r["count"] for r in drawn.groupBy("source").count().collect()}
+    assert drawn.select("doc_id").distinct().count() == 3002
+    for source, share in jobs.SOURCE_TARGETS.items():
+        assert counts[source] / sum(counts.values()) == pytest.approx(share, abs=0.01)
+
+
 def unit_rows(seed: int, count: int) -> np.ndarray:
     x = np.random.default_rng(seed).normal(size=(count, 16))
     return x / np.linalg.norm(x, axis=1, keepdims=True)
