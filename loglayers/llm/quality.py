@@ -92,6 +92,7 @@ def select_by_quality(
     buckets: int = 10_000,
     most_good: int = 20_000,
     seed: int = 1,
+    text_hashes: bool = False,
 ) -> DataFrame:
     """The id column, ``log_ratio``, ``draw`` (with Gumbel noise) and ``kept`` for each document.
 
@@ -104,24 +105,29 @@ def select_by_quality(
     A null or empty text has ratio 1 (log 0).  Without any good label, and for
     a corpus without documents, nothing is rejected.  Rows that repeat an id
     get the same noise; rows that tie with the last one kept are kept too.
+    With ``text_hashes``, ``text_hash`` tells the texts under one id apart.
     """
     checkpoint_root(docs.sparkSession)
     rated = labels.where(F.col(quality_col).isNotNull())
     prior = rated.agg(F.avg((F.col(quality_col) == 1).cast("double"))).first()[0] or 0.0
     weights = log_ratios(docs, rated.where(F.col(quality_col) == 1), id_col, text_col, buckets, most_good)
 
+    hashes = ["text_hash"] if text_hashes else []
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texthash.slices(batch, 1):
                 found, owner = _features(part.column(1), buckets)
                 total = np.bincount(owner, weights[found], minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total)], [id_col, "log_ratio"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *part.columns[2:], pa.array(total)], [id_col, *hashes, "log_ratio"]
+                )
 
     kind = docs.schema[id_col].dataType.simpleString()
     uniform = (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 52)) + 0.5) / (1 << 52)
     scores = (
-        docs.select(id_col, text_col)
-        .mapInArrow(score, f"`{id_col}` {kind}, log_ratio double")
+        docs.select(id_col, text_col, *[F.xxhash64(text_col).alias(name) for name in hashes])
+        .mapInArrow(score, ", ".join([f"`{id_col}` {kind}", *[f"{name} long" for name in hashes], "log_ratio double"]))
         .withColumn("draw", F.col("log_ratio") - F.log(-F.log(uniform)))
         .checkpoint()
     )
@@ -135,5 +141,7 @@ def select_by_quality(
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that the draw keeps, with all their columns; those without an id stay."""
-    rejected = select_by_quality(docs, labels, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti").select(docs.columns)
+    pair = [id_col, "_text_hash"]
+    scores = select_by_quality(docs, labels, id_col, text_col, text_hashes=True)
+    rejected = scores.where(~F.col("kept")).select(id_col, "text_hash").distinct().toDF(*pair)
+    return docs.withColumn("_text_hash", F.xxhash64(text_col)).join(rejected, pair, "left_anti").select(docs.columns)

@@ -127,7 +127,7 @@ def compare(rows: pd.DataFrame, words: int, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[order][found], "links": links[found], "near": ids[order][labels[found]]})
 
 
-def similar_documents(
+def classified(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -136,20 +136,11 @@ def similar_documents(
     recall: float = 0.999,
     block_rows: int = 256,
 ) -> DataFrame:
-    """Each document's links to documents with at least ``similarity`` (Jaccard) of equal shingles.
-
-    Shingles are runs of ``words`` words between white space, compared exactly
-    as written; a shorter text is one shingle.  Returns a row per document:
-
-    * the id column,
-    * ``copy_id``: smallest id with the same sequence of words,
-    * ``n_links``: other documents linked with it, copies included,
-    * ``class_id``: smallest id that links reach, itself included.
+    """``id``, ``text_hash``, ``copy_id``, ``n_links`` and ``first`` for each distinct id and text.
 
-    A link is missed only if no band agrees, for 1 - ``recall`` of the pairs at
-    exactly ``similarity`` and far fewer above.  Texts without words and rows
-    without an id link with nothing; rows that repeat an id and text are one
-    document.  An empty table gives an empty result.
+    ``first`` is the smallest pair of id and text hash in the document's class,
+    null for documents without an id or words.  Arguments are those of
+    ``similar_documents``.
     """
     checkpoint_root(docs.sparkSession)
     bands, rows = banding(similarity, recall)
@@ -159,22 +150,22 @@ def similar_documents(
         sketched.where("size(keys) > 0 and id is not null")
         .groupBy(*digest)
         .agg(F.min(F.struct("id", "text_hash")).alias("copy"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
-        .select(*digest, F.col("copy.id").alias("copy_id"), "copy.text_hash", "copies", "keys")
+        .withColumn("node", F.monotonically_increasing_id())  # an id may have several texts
         .checkpoint()
     )
-    keyed = classes.select("copy_id", F.posexplode("keys").alias("band", "key"))
+    keyed = classes.select("node", F.posexplode("keys").alias("band", "key"))
     # A bucket whose members all share an earlier bucket too has nothing new to compare.
     buckets = keyed.groupBy("band", "key").agg(
-        F.count("*").alias("members"), F.expr("bit_xor(xxhash64(copy_id))").alias("who")
+        F.count("*").alias("members"), F.expr("bit_xor(xxhash64(node))").alias("who")
     )
     meetings = (
         keyed.join(buckets.where("members > 1"), ["band", "key"])
-        .groupBy("copy_id", "members", "who")
+        .groupBy("node", "members", "who")
         .agg(F.min(F.struct("band", "key")).alias("bucket"))
-        .groupBy(F.col("copy_id").alias("id"))
+        .groupBy("node")
         .agg(F.collect_list(F.struct("bucket.band", "bucket.key", "members")).alias("buckets"))
     )
-    candidates = meetings.join(classes.select(F.col("copy_id").alias("id"), "text_hash", "copies", "keys"), "id")
+    candidates = meetings.join(classes.select("node", "copy.*", "copies", "keys"), "node")
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")
     )
@@ -183,10 +174,10 @@ def similar_documents(
         texts.join(candidates, ["id", "text_hash"])
         .dropDuplicates(["id", "text_hash"])
         .select("*", F.inline("buckets"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select(
-            "id", "text", "copies", "keys", "band", "key", "block",
+            F.col("node").alias("id"), "text", "copies", "keys", "band", "key", "block",
             F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block"),
         )
     )
@@ -195,25 +186,66 @@ def similar_documents(
         .applyInPandas(lambda rows: compare(rows, words, similarity), "id long, links long, near long")
         .checkpoint()
     )
-    components = connected_components(links, "id", "near")
+    components = connected_components(links, "id", "near").checkpoint()
+    firsts = components.join(classes.select("node", "copy"), "node").groupBy("component").agg(F.min("copy").alias("first"))
     linked = (
-        classes.select(*digest, "copy_id", "copies")
-        .join(links.groupBy(F.col("id").alias("copy_id")).agg(F.sum("links").alias("links")), "copy_id", "left")
-        .join(components.withColumnRenamed("node", "copy_id"), "copy_id", "left")
+        classes.select(*digest, "node", "copy", "copies")
+        .join(links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+        .join(components.join(firsts, "component").select("node", "first"), "node", "left")
     )
-    found = F.col("id").isNotNull() & F.col("copy_id").isNotNull()
+    found = F.col("id").isNotNull() & F.col("copy").isNotNull()
     return sketched.join(linked, digest, "left").select(
-        F.col("id").alias(id_col),
-        F.when(found, F.col("copy_id")).otherwise(F.col("id")).alias("copy_id"),
+        "id",
+        "text_hash",
+        F.when(found, F.col("copy.id")).otherwise(F.col("id")).alias("copy_id"),
         F.when(found, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0).cast("long").alias("n_links"),
-        F.when(found, F.coalesce("component", "copy_id")).otherwise(F.col("id")).alias("class_id"),
+        F.when(found, F.coalesce("first", "copy")).alias("first"),
+    )
+
+
+def similar_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = 5,
+    similarity: float = 0.8,
+    recall: float = 0.999,
+    block_rows: int = 256,
+) -> DataFrame:
+    """Each document's links to documents with at least ``similarity`` (Jaccard) of equal shingles.
+
+    Shingles are runs of ``words`` words between white space, compared exactly
+    as written; a shorter text is one shingle.  Returns a row per document:
+
+    * the id column,
+    * ``copy_id``: smallest id with the same sequence of words,
+    * ``n_links``: other documents linked with it, copies included,
+    * ``class_id``: smallest id that links reach, itself included.
+
+    A link is missed only if no band agrees, for 1 - ``recall`` of the pairs at
+    exactly ``similarity`` and far fewer above.  Texts without words and rows
+    without an id link with nothing; rows that repeat an id and text are one
+    document, and different texts under one id are different documents.  An
+    empty table gives an empty result.
+    """
+    return classified(docs, id_col, text_col, words, similarity, recall, block_rows).select(
+        F.col("id").alias(id_col), "copy_id", "n_links", F.coalesce("first.id", "id").alias("class_id")
     )
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near copies: of each class the one with the smallest id stays.
 
-    All columns are kept.  Documents without an id or without words all stay.
+    All columns are kept.  Documents are told apart by id and text: rows that
+    repeat both stay once, and another text under the same id is judged by
+    itself.  Documents without an id all stay, as do those without words.
     """
-    repeats = similar_documents(docs, id_col, text_col).where(F.col("class_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(repeats, id_col, "left_anti").select(docs.columns)
+    pair = [id_col, "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
+    copies = classified(docs, id_col, text_col).where(F.struct("id", "text_hash") != F.col("first")).select("id", "text_hash")
+    rest = hashed.join(copies.toDF(*pair), pair, "left_anti")
+    repeated = hashed.where(F.col(id_col).isNotNull()).groupBy(*pair).count().where("count > 1").select(*pair).checkpoint()
+    if not repeated.isEmpty():
+        once = rest.join(repeated, pair, "left_semi").dropDuplicates(pair)
+        rest = rest.join(repeated, pair, "left_anti").union(once)
+    return rest.select(docs.columns)

@@ -52,6 +52,30 @@ def test_similar_documents_match_brute_force(spark):
     assert {None, 0, 900, 901, 902, 903} <= kept and not {500, 904} & kept
 
 
+def test_documents_are_dropped_by_id_and_text(spark):
+    first, clean, other = (" ".join(words(seed, 60)) for seed in (1, 2, 3))
+    near = first + " end"
+    rows = [(1, first), (1, first), (2, near), (2, clean), (3, other), (3, other + " end"), (4, None), (4, None), (None, clean), (None, clean)]
+    docs = spark.createDataFrame([(k, text, "en", "web", 1) for k, text in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in similar_text.one_of_each_class(docs).collect()]
+    assert kept.count((1, first)) == kept.count((2, clean)) == kept.count((4, None)) == 1
+    assert (2, near) not in kept and sum(k == 3 for k, _ in kept) == 1 and kept.count((None, clean)) == 2
+    assert len(kept) == 6
+
+
+def test_quality_rejects_one_text_and_not_the_other_under_its_id(spark):
+    good = {k: " ".join(words(k, 50, "abcd")) for k in range(200)}
+    poor = {k: " | ".join(words(k, 50, "wxyz")) for k in range(200, 300)}
+    labels = spark.createDataFrame([(k, int(k < 200)) for k in range(0, 300, 2)], "doc_id long, quality int")
+    more = documents(spark, {k: " | ".join(words(k + 500, 50, "wxyz")) for k in range(1, 40, 2)})
+    docs = documents(spark, good | poor).union(more)
+    drawn = quality.select_by_quality(docs, labels, text_hashes=True).collect()
+    kept, rejected = ({(r.doc_id, r.text_hash) for r in drawn if r.kept == side} for side in (True, False))
+    assert len({k for k, _ in kept} & {k for k, _ in rejected}) > 10
+    stayed = quality.keep_good(docs, labels).select("doc_id", F.xxhash64("text")).collect()
+    assert sorted(map(tuple, stayed)) == sorted(kept)
+
+
 def test_large_classes_are_compared_in_blocks(spark):
     own = words(1, 200)
     texts = {k: " ".join(own[:100] + [f"only{k}"] + own[100:]) for k in range(60)}
