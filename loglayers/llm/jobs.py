@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from loglayers.llm import (
     inner_products,
+    merkle,
     mixing,
     near_vectors,
     packing,
     quality,
+    repeated_lines,
     sharding,
     similar_text,
     token_matrix,
     tokens,
     url_rules,
     warc,
+    whitening,
 )
 from loglayers.session import new_run_dir
 from loglayers.sources.tables import load_table
@@ -115,3 +118,40 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to web archives and read back through their index."""
     folder = new_run_dir(spark, "warc")
     return warc.read_records(warc.write_archives(load_table(spark, tables_dir, "pages"), folder), folder)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once lines that ten or more documents share are gone: line counts and a checksum."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("n_lines", F.size(repeated_lines.text_lines(F.col("text"))).cast("long"))
+    kept = repeated_lines.drop_lines(docs, repeated_lines.keep_bitmaps(docs, min_documents=10))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in a Merkle tree by source, tried on texts of which half have lost their line ends."""
+    docs = load_table(spark, tables_dir, "documents")
+    loses = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    tampered = F.when(loses, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        "doc_id", "source", merkle.row_digest(*fields, F.col("text")).alias("leaf"), merkle.row_digest(*fields, tampered).alias("tampered")
+    )
+    proven = merkle.prove_rows(leaves, "leaf", "source", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle.fold(F.col("tampered"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings, in whole steps of 1/64, on their 32 strongest components, each scaled to unit variance."""
+    vectors = whitening.usable_vectors(load_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    vectors = vectors.select("vec_id", F.expr("transform(embedding, x -> bigint(floor(64 * double(x))) + 1000000)").alias("steps"))
+    fitted = whitening.fit_whitening(vectors, "steps")
+    # Squared distance from the mean times the row count, in whole numbers; null beyond the range of a long.
+    n, sums = F.lit(fitted.count), F.split(F.lit(",".join(map(str, fitted.sums.tolist()))), ",").cast("array<long>")
+    gaps = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whitening.whiten(vectors.select("vec_id", n.cast("long").alias("n"), deviation.alias("deviation"), "steps"), "steps", fitted)
+    return whitened.withColumn("identity_error", F.lit(whitening.identity_error(vectors, "steps", fitted)))
