@@ -26,6 +26,7 @@ from loglayers.functions.fields import (
     strip_request_chars,
     subnet_24,
     to_int_or_null,
+    utc_time,
     zone_offset_seconds,
 )
 
@@ -52,5 +53,6 @@ __all__ = [
     "strip_request_chars",
     "subnet_24",
     "to_int_or_null",
+    "utc_time",
     "zone_offset_seconds",
 ]

@@ -163,6 +163,12 @@ def zone_offset_seconds(zone_token: Column) -> Column:
     return F.when(text.rlike(r"^[+-][0-9]{4}$"), sign * (hours * 3600 + minutes * 60))
 
 
+def utc_time(time_token: Column, zone_token: Column) -> Column:
+    """Local log time minus its zone offset; null when either part does not parse."""
+    local, offset = log_time(time_token), zone_offset_seconds(zone_token)
+    return F.when(local.isNotNull() & offset.isNotNull(), F.timestamp_add("SECOND", -offset, local))
+
+
 def hour_start(ts: Column) -> Column:
     """A wall-clock timestamp truncated to its hour, kept without a zone."""
     return F.date_trunc("hour", ts).cast("timestamp_ntz")

@@ -3,8 +3,8 @@
 Each job takes a session and the folder holding the input tables as
 Parquet (``access_lines``, ``raw_rows``, ``cleansed_rows`` ...), runs one
 piece of the log flow or one report, and returns the result as a DataFrame.
-Jobs that publish write below the session's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster must be shared storage.
+Published tables go to the lasting folder for tables and intermediate results
+to the session's checkpoint folder; on a cluster both must be shared storage.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglayers.operators import amplify, clients, latency, layers, merge, models, quality, reports, sketches, topk, traffic
+from loglayers.operators import amplify, clients, latency, layers, merge, merge_logs, models, quality, reports, sharing, sketches, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.schemas import LOG_FIELDS
 from loglayers.session import checkpoint_root, new_run_dir, table_root, use_utc
 from loglayers.sources import csv, logs, sinks
 from loglayers.sources.tables import load_table
+from loglayers.sources.versions import new_version
 
 
 def _load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -279,6 +280,22 @@ def report_invariant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.enforce(checks.report_invariants(cleansed, per_device, across))
 
 
+def merged_utc_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all servers' lines as one text log per UTC day, in time order; return them with their places.
+
+    Lines without a usable time go to the table ``merged_log_without_time``.
+    """
+    merged, untimed = merge_logs.merge_by_utc_time(_load(spark, tables_dir, "access_lines"))
+    warehouse(spark).write(untimed, "merged_log_without_time")
+    merge_logs.write_daily_logs(merged, new_version(f"{table_root(spark)}/merged_log_text"))
+    return merged
+
+
+def shareable_log(spark: SparkSession, tables_dir: str, secret: bytes) -> DataFrame:
+    """The shipped log for outsiders: clients and accounts under pseudonyms that only ``secret`` can tie to them."""
+    return sharing.shareable_log(logs.parse_access_lines(_load(spark, tables_dir, "access_lines")), secret)
+
+
 # ---------------------------------------------------------------- amplifier
 
 # Seed rows are keyed in this order, so the key is stable from run to run.
@@ -299,9 +316,7 @@ def _amplify_and_write(spark: SparkSession, tables_dir: str, factor: float, seed
     name = "amplified_log_stripped" if strip else "amplified_log"
     publisher.write(out, name)
     written = publisher.read(spark, name)
-    # each file holds its generations in order, and each generation in random order
-    mixed = written.sortWithinPartitions("gen", F.xxhash64(F.lit(seed), F.lit("order"), "gen", "src_row"))
-    sinks.write_access_log(mixed, f"{publisher.root}/{name}_text", mode="append")
+    sinks.write_access_log(written, f"{publisher.root}/{name}_text", mode="append")
     return written
 
 
@@ -315,6 +330,20 @@ def amplify_strip_referrer(spark: SparkSession, tables_dir: str, factor: float =
     return _amplify_and_write(spark, tables_dir, factor, seed, strip=True)
 
 
+def shuffled_amplified_log(spark: SparkSession, tables_dir: str, factor: float = 3.5, seed: int = 7) -> DataFrame:
+    """Amplify the shipped log and put every later generation in a random order of its own.
+
+    The log text of each run goes to a folder of its own below
+    ``shuffled_amplified_log_text``; its files, read by name, give generation
+    after generation, each in order.
+    """
+    seeded = _keyed_seed(spark, tables_dir)
+    n = seeded.count()
+    out = amplify.shuffle_generations(amplify.amplify_log(seeded, math.ceil(factor * n), seed=seed), n, seed)
+    sinks.write_access_log(out, new_version(f"{table_root(spark)}/shuffled_amplified_log_text"))
+    return out
+
+
 def amplify_generation_profile(spark: SparkSession, tables_dir: str, factor: float = 3.5, seed: int = 7) -> DataFrame:
     """Rows, newly picked rows and accumulated picks per generation of an amplified log."""
     seeded = _keyed_seed(spark, tables_dir)

@@ -20,7 +20,7 @@ from loglayers.operators.reports import across_device_counts, number_across, num
 from loglayers.schemas import ACROSS_TABLE, CLEANSED_TABLE, CURATED_TABLE, PER_DEVICE_TABLE, RAW_TABLE
 from loglayers.sources.logs import parse_access_lines
 from loglayers.sources.sinks import publish
-from loglayers.sources.versions import current_version, new_version
+from loglayers.sources.versions import current_version, finish_version, new_version
 
 #: Formats without transactions of their own.
 PLAIN_FILES = {"parquet", "orc", "csv", "json", "text", "avro"}
@@ -101,6 +101,25 @@ def publish_curated(cleansed: DataFrame, publisher: Publisher) -> dict[str, Data
     }
 
 
+def release_curated(cleansed: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Publish the three curated tables as one release below ``root``.
+
+    Readers switch to all three at once when the last one is written.  A run
+    that stops before leaves the earlier release as it was.
+    """
+    folder = new_version(root)
+    publish_curated(cleansed, Publisher(root=folder))
+    finish_version(cleansed.sparkSession, folder)
+    return read_release(cleansed.sparkSession, root)
+
+
+def read_release(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three curated tables of the newest finished release, by name; none before the first release."""
+    folder = current_version(spark, root)
+    tables = (CURATED_TABLE, PER_DEVICE_TABLE, ACROSS_TABLE) if folder else ()
+    return {table: Publisher(root=folder).read(spark, table) for table in tables}
+
+
 def publish_without_bots(cleansed: DataFrame, verdicts: DataFrame, publisher: Publisher) -> DataFrame:
     """Publish both hourly reports without the clients whose latest clear review says bot.
 

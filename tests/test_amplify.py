@@ -5,11 +5,15 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import math
+import os
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loglayers.operators import amplify
 from loglayers.plans import jobs
+from loglayers.sources import sinks
 from tests.conftest import tables_dir
 
 METHODS = {"GET", "POST", "HEAD"}
@@ -143,3 +147,24 @@ def test_redrawn_methods_are_uniform(spark):
         expected = total / 3
         sd = math.sqrt(total * (1 / 3) * (2 / 3))
         assert abs(counts[method] - expected) <= 5 * sd, counts
+
+
+def test_later_generations_stand_in_random_orders(spark, tmp_path):
+    seeded = spark.range(2000).select(F.col("id").alias("src_row"), *[F.concat(F.lit(f"{c}-"), "id").alias(c) for c in amplify.LOG_FIELDS])
+    grown = amplify.amplify_log(seeded, 7000, seed=3)
+    shuffled = amplify.shuffle_generations(grown, 2000, seed=3)
+    rows = shuffled.collect()
+    places = np.full((4, 2000), -1)
+    for row in rows:
+        places[row.gen, row.src_row] = row.position
+    assert len(rows) == 8000 and (np.sort(places) == np.arange(2000)).all() and (places[0] == np.arange(2000)).all()
+    for gen in (1, 2, 3):
+        for other in [np.arange(2000), *places[:gen]]:
+            assert abs(np.corrcoef(places[gen], other)[0, 1]) < 5 / 2000**0.5
+    assert sorted(rows) == sorted(amplify.shuffle_generations(grown, 2000, seed=3).collect())
+    assert sorted(rows) != sorted(amplify.shuffle_generations(grown, 2000, seed=4).collect())
+
+    sinks.write_access_log(shuffled, f"{tmp_path}/text")
+    files = sorted(name for name in os.listdir(f"{tmp_path}/text") if name.startswith("part-"))
+    agents = [line.split()[-1].strip('"') for name in files for line in open(f"{tmp_path}/text/{name}")]
+    assert agents == [f"agent-{row.src_row}" for row in sorted(rows)]
