@@ -1,58 +1,73 @@
 """Loading newly arrived log lines into the raw table, run after run.
 
-Each run appends the (log_file, line_no) pairs that the table does not hold
-yet, once each, at their first arrival.  The table itself is the progress
-record: a run that stopped before its write committed left nothing behind,
-and a run that committed is skipped by the next one, so a restart neither
-loses nor repeats lines and loaded rows are never rewritten.
-
-The anti-join against loaded keys reads only the two key columns of the
-table.  Row ids continue from the table's largest id, numbered densely in
-(log_file, line_no) order, so they stay unique across runs.
+Every run reads only what was shipped since the last finished one.  A line can
+be shipped again much later, so each run also leaves a bitmap per file and
+block of lines, one bit a line, and drops what those of earlier runs hold; the
+loaded rows themselves are never read again.  Rows and bitmaps of a run become
+visible together, at its end: a run that stops half way has loaded nothing,
+and the next one takes its lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglayers.operators.layers import raw_layer
 from loglayers.operators.numbering import dense_row_numbers
 from loglayers.operators.quality import first_deliveries
 from loglayers.schemas import RAW_COLUMNS
+from loglayers.session import checkpoint_root
 from loglayers.sources.logs import parse_access_lines
+from loglayers.sources.versions import finish_version, finished_versions, new_version
 
 INCREMENTAL_COLUMNS = ["log_file", "line_no", *RAW_COLUMNS]
+#: Lines whose bits share one bitmap; the size that Spark's bitmap functions work with.
+BLOCK_LINES = 32_768
 
 
-def _existing(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path)
-    except Exception as err:  # no table yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _holds(bitmap: Column, position: Column) -> Column:
+    """Whether a bitmap has the bit at ``position``."""
+    byte = F.conv(F.hex(F.substr(bitmap, F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.pmod(F.floor(byte / F.pow(F.lit(2), position % 8)), F.lit(2)) == 1
 
 
 def append_new_lines(lines: DataFrame, table_path: str) -> int:
-    """Append to the raw table at ``table_path`` the lines it does not hold yet.
+    """Append to the raw table at ``table_path`` the file lines it does not hold yet, each at its first arrival.
 
-    Returns the number of rows appended.
+    ``lines`` are all lines shipped up to now; of these, the run reads those
+    shipped at or after the latest arrival that an earlier run has loaded.
+    Row ids go on from the largest one.  Run one load at a time.  Returns the
+    number of rows appended.
     """
     spark = lines.sparkSession
-    fresh = first_deliveries(lines)
-    loaded = _existing(spark, table_path)
-    start = 0
+    checkpoint_root(spark)
+    earlier, first_id = finished_versions(spark, table_path), 0
+    loaded = spark.read.parquet(*[f"{run}/loaded" for run in earlier]) if earlier else None
     if loaded is not None:
-        fresh = fresh.join(loaded.select("log_file", "line_no"), ["log_file", "line_no"], "left_anti")
-        last = loaded.agg(F.max("row_id")).first()[0]
-        start = 0 if last is None else last + 1
+        last = loaded.agg(F.max("shipped_until").alias("shipped"), F.max("next_id").alias("next_id")).first()
+        first_id = last["next_id"] or 0
+        if last["shipped"] is not None:
+            lines = lines.where(F.col("shipped_at") >= F.lit(last["shipped"]))
+    block, position = F.expr(f"line_no div {BLOCK_LINES}"), F.pmod("line_no", F.lit(BLOCK_LINES)).cast("int")
+    fresh = first_deliveries(lines).withColumn("block", block)
+    if loaded is not None:
+        known = loaded.groupBy("log_file", "block").agg(F.bitmap_or_agg("lines").alias("lines"))
+        fresh = fresh.join(known, ["log_file", "block"], "left").where(F.col("lines").isNull() | ~_holds(F.col("lines"), position)).drop("lines")
+    fresh = fresh.checkpoint()
     raw = raw_layer(parse_access_lines(fresh), keep=["log_file", "line_no"]).drop("row_id")
-    numbered = dense_row_numbers(raw, ["log_file", "line_no"], id_col="row_id", first_id=start)
+    numbered = dense_row_numbers(raw, ["log_file", "line_no"], id_col="row_id", first_id=first_id)
     added = numbered.count()
-    numbered.select(*INCREMENTAL_COLUMNS).write.mode("append").parquet(table_path)
+    run = new_version(table_path)
+    numbered.select(*INCREMENTAL_COLUMNS).write.parquet(f"{run}/rows")
+    bits = fresh.groupBy("log_file", "block").agg(
+        F.bitmap_construct_agg(position).alias("lines"), F.max("shipped_at").alias("shipped_until"), F.lit(first_id + added).alias("next_id")
+    )
+    bits.write.parquet(f"{run}/loaded")
+    finish_version(spark, run)
     return added
 
 
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*INCREMENTAL_COLUMNS)
+    """The rows of all finished runs."""
+    return spark.read.parquet(*[f"{run}/rows" for run in finished_versions(spark, table_path)]).select(*INCREMENTAL_COLUMNS)
