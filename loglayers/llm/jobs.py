@@ -30,8 +30,8 @@ from loglayers.sources.tables import load_table
 
 #: Tokens in a training sequence.
 SEQUENCE_TOKENS = 2048
-#: Wanted shares of the sources in the training mix: the largest is held to a quarter, the others count alike.
-SOURCE_TARGETS = {"src0": 0.24} | {f"src{k}": 0.04 for k in range(1, 20)}
+#: A mix gives each source and language its share of all text, raised to this power: small ones gain some weight.
+MIX_POWER = 0.8
 #: Wanted shares of the languages in a mix by language.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
 
@@ -69,8 +69,9 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """How often each document is drawn for the sources to meet their target shares of tokens."""
-    return mixing.mix_documents(docs, docs, SOURCE_TARGETS, domain_col="source", stated_col="source")
+    """How often each document is drawn for both the sources and the languages of the texts to meet their target shares."""
+    languages, sources = (mixing.tempered_shares(docs, column, MIX_POWER) for column in ("lang", "source"))
+    return mixing.mix_documents(docs, docs, languages, sources)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,14 +105,13 @@ def token_matrix(
         return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in MATRIX.split(", ")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(vocabulary)
-        if coder.n_vocab > 1 << 16:
+        if encoder(vocabulary).n_vocab > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
         held, tokens = [], 0
         for batch in batches:
             for part in slices(batch, 1):
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    found = np.array([*token_ids(coder, text.as_py()), end_id], "<u2")
+                    found = np.array([*token_ids(vocabulary, text.as_py()), end_id], "<u2")
                     held += [(doc_id, k, s, found[s : s + n]) for k, (s, n) in enumerate(cuts(len(found), capacity))]
                     tokens += len(found)
                     if tokens >= chunk_tokens:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from loglayers.llm.texthash import slices
 
@@ -33,9 +34,18 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
-def token_ids(code: tiktoken.Encoding, text: str | None) -> list[int]:
+@functools.cache
+def patient_encoder(vocabulary: str) -> Tokenizer:
+    """The same vocabulary, from the ``.json`` file beside the rank file: slower, but it reads every text."""
+    return Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+
+
+def token_ids(vocabulary: str, text: str | None) -> list[int]:
     """The ids of a text; a null text has none."""
-    return code.encode(text or "", allowed_special="all")
+    try:
+        return encoder(vocabulary).encode(text or "", allowed_special="all")
+    except ValueError:  # the fast encoder gives up on very long runs of white space
+        return patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids
 
 
 def cuts(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -58,12 +68,11 @@ def token_pieces(
     vocabulary = vocabulary or default_vocabulary()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = encoder(vocabulary)
         for batch in batches:
             for part in slices(batch, 1):
                 rows = []
                 for k, text in enumerate(part.column(1)):
-                    ids = np.array([*token_ids(code, text.as_py()), end_id], "<u4")
+                    ids = np.array([*token_ids(vocabulary, text.as_py()), end_id], "<u4")
                     rows += [(k, i, s, n, ids[s : s + n].tobytes()) for i, (s, n) in enumerate(cuts(len(ids), capacity))]
                 at, piece, start, length, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

@@ -118,6 +118,18 @@ def test_pieces_hold_the_tokenizer_ids_and_pack_without_gaps(spark):
     assert max(ends.values()) <= 32 and len(ends) <= -(-sum(ends.values()) // 32) + 1
 
 
+def test_very_long_white_space_has_the_tokenizer_ids(spark):
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 1_500_000}
+    model = Tokenizer.from_file(tokens.default_vocabulary().replace(".tiktoken", ".json"))
+    pieces = tokens.token_pieces(documents(spark, texts), 2048).orderBy("doc_id", "piece").collect()
+    for key, text in texts.items():
+        ids = np.frombuffer(b"".join(r.ids for r in pieces if r.doc_id == key), "<u4")
+        assert ids.tolist() == [*model.encode(text, add_special_tokens=False).ids, 0]
+    assert token_matrix.token_matrix(documents(spark, texts), 2048).agg(F.sum(F.element_at("cumulative_lengths", -1))).first()[0] == len(pieces) * 2048 - sum(
+        2048 - r.length for r in pieces
+    )
+
+
 def test_token_matrix_round_trip(spark):
     texts = {1: " ".join(words(1, 80)), 2: None, 3: "short", None: "no id"}
     found: dict[int | None, list] = {}
@@ -188,22 +200,52 @@ def test_rates_meet_their_targets(spark):
     texts = [(k, " ".join(words(k, 40, "abcd" if k % 4 else "wxyz")), "en" if k % 4 else "de", "web", 1) for k in range(400)]
     docs = spark.createDataFrame([*texts, (None, None, None, None, None)], DOCS)
     mix = mixing.mix_documents(docs, docs, {"en": 0.5, "de": 0.5})
-    shares = [mix.agg(F.sum(F.col("rate") * F.col("tokens") * F.col("posterior")[k])).first()[0] for k in (0, 1)]
+    shares = [mix.agg(F.sum(F.col("rate") * F.col("tokens") * F.col("membership")[k])).first()[0] for k in (0, 1)]
     assert shares[0] / sum(shares) == pytest.approx(0.5, abs=0.01)
     drawn = mixing.draw_mix(docs, mix)
     assert drawn.columns == docs.columns and drawn.select("doc_id").distinct().count() == 401
 
 
-def test_sources_meet_their_targets_whatever_their_texts(spark):
-    # A third of the rows come from one source, and texts say nothing about theirs.
-    sources = [f"src{k % 20 if k % 3 else 0}" for k in range(3000)]
-    rows = [(k, " ".join(words(k, 20)), "en", source, 1) for k, source in enumerate(sources)]
-    docs = spark.createDataFrame([*rows, (3000, "no source", "en", None, 1), (3001, "no target", "en", "new", 1)], DOCS)
-    drawn = corpus_pipeline.mix_sources(spark, docs, "")
-    counts = {r.source: r["count"] for r in drawn.groupBy("source").count().collect()}
-    assert drawn.select("doc_id").distinct().count() == 3002
-    for source, share in jobs.SOURCE_TARGETS.items():
-        assert counts[source] / sum(counts.values()) == pytest.approx(share, abs=0.01)
+def test_sources_and_predicted_languages_meet_their_targets_together(spark):
+    # A third of the rows come from one source.  Most texts mix the words of both languages.
+    draw = random.Random(5)
+    rows = []
+    for k in range(2000):
+        pure = draw.choice([0.0, 1.0, draw.random()])
+        text = " ".join("".join(draw.choices("abcd" if draw.random() < pure else "wxyz", k=3)) for _ in range(20))
+        rows.append((k, text, "en" if pure > 0.5 else "de", f"src{k % 20 if k % 3 else 0}", 1))
+    docs = spark.createDataFrame([*rows, (3000, "no source", "en", None, 1), (3001, "no target", "en", "new", 1), (3002, None, None, "src1", 1)], DOCS)
+    languages, sources = {"en": 0.5, "de": 0.5}, mixing.tempered_shares(docs.where("source != 'new'"), "source", 0.8)
+    assert sum(sources.values()) == pytest.approx(1) and len(sources) == 20 and sources["src0"] < 0.36
+    mix = mixing.mix_documents(docs, docs, languages, sources).cache()
+    soft = mix.where("exists(slice(membership, 1, 2), x -> x > 0.001 and x < 0.999)").count()
+    assert soft > 60 and mix.count() == 2003
+    drawn = F.col("rate") * F.col("tokens")
+    totals = mix.agg(*[F.sum(drawn * F.col("membership")[k]) for k in range(22)]).first()
+    for reached, share in zip(totals, [*languages.values(), *sources.values()]):
+        assert reached / sum(totals[:2]) == pytest.approx(share, abs=0.003)
+
+
+def test_rates_are_the_least_squares_fit_where_targets_cannot_be_met(spark):
+    draw = np.random.default_rng(8)
+    members, tokens = draw.dirichlet([0.5] * 3, 60), draw.integers(1, 30, 60)
+    targets, total, floor = np.array([0.9, 0.05, 0.05]), float(tokens.sum()), 0.6
+    df = spark.createDataFrame([(k, int(n), m.tolist()) for k, (n, m) in enumerate(zip(tokens, members))], "doc_id long, tokens long, membership array<double>")
+    with pytest.warns(UserWarning, match="not met: a .* instead of 0.9"):
+        found = np.array([r.rate for r in mixing.fit_rates(df, dict(zip("abc", targets)), floor, total, tolerance=1e-5).orderBy("doc_id").collect()])
+    rates, effect = np.ones(60), members * tokens[:, None] / total
+    for _ in range(200_000):
+        rates = np.maximum(floor, rates - 5 * effect @ (rates @ effect - targets))
+    error = lambda r: np.sum((r @ effect - targets) ** 2)
+    assert found.min() >= floor and error(found) == pytest.approx(error(rates), abs=1e-4)
+
+
+def test_mixing_keeps_columns_with_clashing_names(spark):
+    rows = [(k, f"word {k}", "en", "web", 1, 7, 8) for k in range(5)]
+    docs = spark.createDataFrame(rows, DOCS + ", copies int, drawn int")
+    mix = spark.createDataFrame([(1, 3), (2, 0), (3, 1)], "doc_id long, copies int")
+    drawn = mixing.draw_mix(docs, mix)
+    assert drawn.columns == docs.columns and sorted(map(tuple, drawn.collect())) == sorted([rows[0], *[rows[1]] * 3, rows[3], rows[4]])
 
 
 def unit_rows(seed: int, count: int) -> np.ndarray:
