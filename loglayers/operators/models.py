@@ -9,12 +9,16 @@ aggregate tables with Spark MLlib; scoring is a projection over them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglayers.functions import cleansed_time, hour_start, log_time
@@ -127,53 +131,56 @@ def review_labels(verdicts: DataFrame) -> DataFrame:
     )
 
 
-# The features the bot model uses: with only tens of labeled bots, a few
-# strong signals generalise better than the full behaviour profile.
-BOT_MODEL_FEATURES = ["bot_agent_share", "top_agent_share", "static_share", "no_referrer_share", "path_variety"]
+# The features that the bot model may use.
+BOT_MODEL_FEATURES = ["bot_agent_share", "top_agent_share", "static_share", "no_referrer_share", "path_variety", "head_share"]
 
 
-def _classifier() -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=BOT_MODEL_FEATURES, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=2.0, elasticNetParam=0.0, maxIter=200),
-        ]
-    )
+def _fit_bot_model(labeled: DataFrame, features: DataFrame, folds: int = 3) -> Column | None:
+    """The evidence for a bot in a client's features, as a column; None unless both classes are labeled.
 
-
-def _scores(model, df: DataFrame) -> DataFrame:
-    return model.transform(df).select("ip", vector_to_array("probability")[1].alias("bot_score"))
-
-
-def bot_client_scores(features: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    Reviews are often wrong, and bots are few.  Both classes weigh the same,
+    however many labels they have, and a penalty leaves out features that
+    separate them no better than chance; how strict it is, cross-validation
+    among these labels decides.  Evidence counts from the median of all
+    clients, so that the scores of models taught by different labels compare.
+    """
+    n = {row.label: row["count"] for row in labeled.groupBy("label").count().collect()}
+    if len(n) < 2:
+        return None
+    total = sum(n.values())
+    weight = F.when(F.col("label") == 1.0, total / (2.0 * n[1.0])).otherwise(total / (2.0 * n[0.0]))
+    # The standard error of the gradient at zero, with standardised features.
+    chance = math.sqrt(1 / n[0.0] + 1 / n[1.0]) / 4
+    learner = LogisticRegression(weightCol="weight", regParam=chance, elasticNetParam=1.0, maxIter=50, tol=1e-4)
+    if min(n.values()) > 2 * folds:
+        grid = ParamGridBuilder().addGrid(learner.regParam, [chance / 4, chance, 2 * chance]).build()
+        judge = BinaryClassificationEvaluator(metricName="areaUnderROC")
+        learner = CrossValidator(estimator=learner, estimatorParamMaps=grid, evaluator=judge, numFolds=folds, parallelism=8, seed=1)
+    rows = VectorAssembler(inputCols=BOT_MODEL_FEATURES, outputCol="features").transform(labeled.withColumn("weight", weight))
+    model = learner.fit(rows)
+    weights = getattr(model, "bestModel", model).coefficients.toArray()
+    evidence = sum((F.lit(float(w)) * F.col(name) for w, name in zip(weights, BOT_MODEL_FEATURES)), F.lit(0.0))
+    usual = features.agg(F.percentile_approx(evidence, 0.5, 10_000)).first()[0]
+    return evidence - F.lit(usual)
+
+
+def bot_client_scores(features: DataFrame, labels: DataFrame, folds: int = 5, bot_share: float = 0.1) -> DataFrame:
     """A bot score for every client; labeled clients are scored out of fold.
 
     Labeled clients are split into ``folds`` groups by a hash of the address;
     each group is scored by a model trained on the other groups, so no
     labeled client's score comes from a model that saw its label.  Unlabeled
-    clients are scored by a model trained on every label.
+    clients are scored by a model trained on every label.  A client without
+    evidence for or against it has the score ``bot_share``.
     """
-    labeled = features.join(labels, "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
-    labeled = labeled.checkpoint(eager=True)
-    unlabeled = features.join(labels, "ip", "left_anti")
-    # Where a training set knows one class only, every client gets the labels' share of bots.
-    base_rate = F.lit(float(labeled.agg(F.avg("label")).first()[0] or 0.0))
-    parts = []
+    flagged = features.join(labels, "ip", "left").withColumn("fold", F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64("ip"), F.lit(folds))))
+    labeled = flagged.where("label is not null").checkpoint(eager=True)
+    evidence = _fit_bot_model(labeled, features)
     for fold in range(folds):
-        train = labeled.where(F.col("fold") != fold)
-        held = labeled.where(F.col("fold") == fold)
-        if train.select("label").distinct().count() < 2:
-            parts.append(held.select("ip", base_rate.alias("bot_score")))
-            continue
-        parts.append(_scores(_classifier().fit(train), held))
-    if labeled.select("label").distinct().count() >= 2:
-        parts.append(_scores(_classifier().fit(labeled), unlabeled))
-    else:
-        parts.append(unlabeled.select("ip", base_rate.alias("bot_score")))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
+        held_out = _fit_bot_model(labeled.where(F.col("fold") != fold), features)
+        evidence = F.when(F.col("fold") == fold, F.lit(0.0) if held_out is None else held_out).otherwise(F.lit(0.0) if evidence is None else evidence)
+    score = 1 / (1 + F.exp(F.lit(math.log(1 / bot_share - 1)) - evidence))
+    scored = flagged.select("ip", score.alias("bot_score"))
     return scored.join(labels.select("ip", F.lit(True).alias("labeled")), "ip", "left").select(
         "ip",
         F.col("bot_score").cast("double"),

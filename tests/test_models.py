@@ -22,6 +22,10 @@ def test_labeled_scores_do_not_see_their_own_label(spark):
     labeled = {r.ip: r.label for r in labels.collect()}
     assert {ip for ip, r in scores.items() if r.labeled} == set(labeled) & all_ips
     assert all(0.0 <= r.bot_score <= 1.0 and r.is_bot == (r.bot_score >= 0.5) for r in scores.values())
+    # Over half of the bot labels are wrong, so even a perfect detector stays below 0.7.
+    bots, humans = ([scores[ip].bot_score for ip, label in labeled.items() if label == kind and ip in scores] for kind in (1.0, 0.0))
+    assert len(bots) >= 20
+    assert sum((b > h) + (b == h) / 2 for b in bots for h in humans) / (len(bots) * len(humans)) >= 0.62
     # flip one labeled client's label: its own held-out score must not move
     target = sorted(set(labeled) & all_ips)[0]
     flipped = labels.withColumn("label", F.when(F.col("ip") == target, 1.0 - F.col("label")).otherwise(F.col("label")))
