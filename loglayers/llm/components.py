@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglayers.llm.hot_keys import join_groups
 from loglayers.session import checkpoint_root
 
 
@@ -32,8 +33,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Each round links every node's neighbours to the smallest node around it
     (first the larger neighbours, then the smaller ones), which halves the
     distances in a component.  Rounds end when the edges no longer change.
-    Minima are aggregated before they are joined, so a node with very many
-    edges is never gathered in one task.  Every round is written to the shared
+    Minima are aggregated before they are joined, and the edges of a node with
+    very many of them stay spread over all tasks.  Every round is written to the shared
     checkpoint folder and survives the loss of executors.
     """
     checkpoint_root(edges.sparkSession)
@@ -48,14 +49,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             ).distinct()
         before = state
         both = edges.union(edges.select("lo", "hi")).toDF("at", "near")
-        least = both.groupBy("at").agg(F.min("near").alias("low"))
-        least = least.select("at", F.least("at", "low").alias("low"))
-        larger = both.where("near > at").join(least, "at").select(F.col("near").alias("hi"), F.col("low").alias("lo"))
-        larger = larger.distinct()
-        least = larger.groupBy("hi").agg(F.min("lo").alias("low"))
-        smaller = larger.join(least, "hi")
+        least = both.groupBy("at").agg(F.least("at", F.min("near")).alias("low"), F.count("*").alias("n"))
+        larger = join_groups(both.where("near > at"), least, "at", 2 * state[0])
+        larger = larger.select(F.col("near").alias("hi"), F.col("low").alias("lo")).distinct()
+        least = larger.groupBy("hi").agg(F.min("lo").alias("low"), F.count("*").alias("n"))
         edges = (
-            smaller.select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+            join_groups(larger, least, "hi", state[0])
+            .select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
             .where("hi != lo")
             .union(least.select("hi", F.col("low").alias("lo")))
             .distinct()

@@ -141,7 +141,7 @@ def select_by_quality(
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that the draw keeps, with all their columns; those without an id stay."""
-    pair = [id_col, "_text_hash"]
     scores = select_by_quality(docs, labels, id_col, text_col, text_hashes=True)
-    rejected = scores.where(~F.col("kept")).select(id_col, "text_hash").distinct().toDF(*pair)
-    return docs.withColumn("_text_hash", F.xxhash64(text_col)).join(rejected, pair, "left_anti").select(docs.columns)
+    rejected = scores.where(~F.col("kept")).select(F.col(id_col).alias("id"), "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    return rows.join(rejected, ["id", "text_hash"], "left_anti").select("doc.*")

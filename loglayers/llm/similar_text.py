@@ -240,12 +240,12 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeat both stay once, and another text under the same id is judged by
     itself.  Documents without an id all stay, as do those without words.
     """
-    pair = [id_col, "_text_hash"]
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    copies = classified(docs, id_col, text_col).where(F.struct("id", "text_hash") != F.col("first")).select("id", "text_hash")
-    rest = hashed.join(copies.toDF(*pair), pair, "left_anti")
-    repeated = hashed.where(F.col(id_col).isNotNull()).groupBy(*pair).count().where("count > 1").select(*pair).checkpoint()
+    pair = ["id", "text_hash"]
+    hashed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    copies = classified(docs, id_col, text_col).where(F.struct(*pair) != F.col("first")).select(pair)
+    rest = hashed.join(copies, pair, "left_anti")
+    repeated = hashed.where("id is not null").groupBy(*pair).count().where("count > 1").select(*pair).checkpoint()
     if not repeated.isEmpty():
         once = rest.join(repeated, pair, "left_semi").dropDuplicates(pair)
-        rest = rest.join(repeated, pair, "left_anti").union(once)
-    return rest.select(docs.columns)
+        rest = rest.join(repeated, pair, "left_anti").unionByName(once)
+    return rest.select("doc.*")

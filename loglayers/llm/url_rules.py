@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglayers.llm.hot_keys import join_groups
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,7 +33,8 @@ def judge_urls(
     its host and all subdomains when the address's path starts with its path.
     The longest host and path wins, then the longer host, then ``block``.
     Without a fitting rule ``rule`` is null and the verdict is ``default``.
-    Repeated rows and ids are judged each on their own.
+    Repeated rows and ids are judged each on their own.  An empty table stays
+    empty, and without rules every verdict is ``default``.
     """
     rule = F.concat("host", "path")
     rules = rules.select(
@@ -46,7 +49,9 @@ def judge_urls(
     shapes = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     label_counts, path_lengths = (F.lit(sorted(x)).cast("array<int>") for x in shapes)
     host, path = host_and_path(url_col)
-    pages = pages.select(id_col, host.alias("host"), path.alias("path"))
+    pages = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    # No host holds a slash, so this text tells addresses apart.
+    pages = pages.withColumn("address", F.concat("host", "path"))
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(
@@ -56,17 +61,17 @@ def judge_urls(
         F.filter(path_lengths, lambda n: n <= F.length("path")), lambda n: F.substr(F.col("path"), F.lit(1), n)
     )
     best = (
-        pages.select("host", "path")
-        .distinct()
-        .select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
-        .select("host", "path", "suffix", F.explode("prefixes").alias("start"))
-        .select("host", "path", F.sha2(F.concat("suffix", "start"), 256).alias("digest"))
+        pages.groupBy("address", "host", "path")
+        .agg(F.count("*").alias("n"))
+        .select("address", "n", "host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
+        .select("address", "n", "suffix", F.explode("prefixes").alias("start"))
+        .select("address", "n", F.sha2(F.concat("suffix", "start"), 256).alias("digest"))
         .withColumn("prefix", F.substring("digest", 1, 8))
         .join(rules, "prefix")
         .where(F.col("digest") == F.col("rule_digest"))
-        .groupBy("host", "path")
+        .groupBy("address", "n")
         .agg(F.max(F.struct(F.length("rule"), "host_length", "verdict", "rule")).alias("best"))
     )
-    return pages.join(best, ["host", "path"], "left").select(
-        id_col, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return join_groups(pages, best, "address", pages.count()).select(
+        F.col("id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )

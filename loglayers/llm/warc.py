@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglayers.llm.hot_keys import join_groups
+
 INDEX = "file string, offset long, length long, url string, digest string"
 
 
@@ -59,8 +61,9 @@ def write_archives(
     """
     pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     keyed = pages.withColumn("same", F.sha2(F.coalesce("html", F.lit("")), 256))
-    firsts = keyed.where(F.octet_length(F.coalesce("html", F.lit(""))) >= least_bytes).groupBy("same").agg(F.min("id").alias("first"))
-    typed = keyed.join(firsts, "same", "left").select(
+    firsts = keyed.where(F.octet_length(F.coalesce("html", F.lit(""))) >= least_bytes).groupBy("same")
+    firsts = firsts.agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    typed = join_groups(keyed, firsts, "same", pages.count()).select(
         F.col("id").cast("string"),
         "url",
         "html",
@@ -103,11 +106,14 @@ def _parse(record: bytes) -> tuple[int | None, int, str, str, int | None]:
     return number(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"], number(fields.get("WARC-Refers-To"))
 
 
-def read_records(index: DataFrame, folder: str, id_col: str = "page_id", gap: int = 1 << 16, most: int = 8 << 20) -> DataFrame:
+def read_records(
+    index: DataFrame, folder: str, id_col: str = "page_id", gap: int = 1 << 16, most: int = 8 << 20, task_bytes: int = 128 << 20
+) -> DataFrame:
     """Read the records of the given index rows from the archives below ``folder``.
 
     Ranges of one archive that lie within ``gap`` bytes of each other are read
-    together, up to ``most`` bytes at once.  Returns the id column,
+    together, up to ``most`` bytes at once.  Each task takes records of about
+    ``task_bytes`` bytes.  Returns the id column,
     ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
     Payloads that don't match their digest fail the read.
     """
@@ -134,7 +140,9 @@ def read_records(index: DataFrame, folder: str, id_col: str = "page_id", gap: in
             result = pd.DataFrame(rows, columns=names)
             yield result.astype({id_col: "Int64", "refers_to": "Int64"})
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small, so its own size says nothing about the work.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // task_bytes + 1
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(
         read, f"`{id_col}` long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
 import zlib
 
@@ -12,8 +14,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loglayers.llm import (
-    hnsw, inner_products, jobs, mixing, near_vectors, packing, quality, sharding, similar_text, token_matrix, tokens, url_rules, warc,
+    hnsw, hot_keys, inner_products, jobs, mixing, near_vectors, packing, quality, sharding, similar_text, token_matrix, tokens, url_rules, warc,
 )
+from loglayers.llm.components import connected_components, join_labels
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -76,6 +79,14 @@ def test_quality_rejects_one_text_and_not_the_other_under_its_id(spark):
     assert sorted(map(tuple, stayed)) == sorted(kept)
 
 
+def test_filters_keep_columns_with_clashing_names(spark):
+    rows = [(k, " ".join(words(k, 30)), "en", "web", 1, "a", 2, "b") for k in range(4)]
+    docs = spark.createDataFrame(rows, DOCS + ", text_hash string, id int, _text_hash string")
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    for kept in (similar_text.one_of_each_class(docs), quality.keep_good(docs, labels)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_large_classes_are_compared_in_blocks(spark):
     own = words(1, 200)
     texts = {k: " ".join(own[:100] + [f"only{k}"] + own[100:]) for k in range(60)}
@@ -314,6 +325,53 @@ def test_longest_rule_decides(spark):
     assert rows == {(k % 6, *want) for k, want in enumerate(urls.values())}
 
 
+@pytest.mark.parametrize("few", [1000, 3])
+def test_urls_match_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(hot_keys, "FEW_ROWS", few)  # with 3, common addresses are broadcast
+    draw = random.Random(6)
+    rules = {(host, path): draw.choice(["allow", "block"]) for host in ("com", "a.com", "b.a.com", "net") for path in ("/", "/en/", "/en/x") if draw.random() < 0.7}
+    urls = [f"http://{draw.choice(['a.com', 'B.a.com', 'c.b.a.com', 'xa.com', 'net', 'org'])}{draw.choice(['', '/', '/en', '/en/', '/en/xy', '/en/?q=/en/x'])}" for _ in range(300)]
+    pages = spark.createDataFrame([(k, url) for k, url in enumerate([*urls, *[None] * 200])], "page_id long, url string")
+    found = url_rules.judge_urls(pages, spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")).collect()
+    assert len(found) == 500
+    for row in found:
+        url = [*urls, *[None] * 200][row.page_id]
+        host, _, path = (url or "://").split("://")[1].partition("/")
+        host, path = host.lower(), f"/{path}".split("?")[0] if "/" in (url or "")[7:] else ""
+        fits = [(len(h + p), len(h), v, h + p) for (h, p), v in rules.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        want = max(fits, default=(0, 0, "allow", None))
+        assert (row.host, row.path, row.verdict, row.rule) == (host, path, *want[2:]), url
+
+
+@pytest.mark.parametrize("few", [1000, 3])
+def test_components_with_a_hub_match_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(hot_keys, "FEW_ROWS", few)
+    draw = random.Random(7)
+    edges = [(500, k) for k in range(0, 900, 3)] + [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(250)]
+    labels = join_labels(np.arange(1400), *np.array(edges).T)
+    rows = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
+    touched = {k for edge in edges if edge[0] != edge[1] for k in edge}
+    assert {(r.node, r.component) for r in rows} == {(k, labels[k]) for k in touched} and len(rows) == len(touched)
+
+
+@pytest.mark.parametrize("few", [1000, 3])
+def test_archives_match_brute_force(spark, monkeypatch, tmp_path, few):
+    monkeypatch.setattr(hot_keys, "FEW_ROWS", few)
+    draw = random.Random(8)
+    pages = {k: draw.choice([None, "", "common", "é" * draw.randrange(5), f"own {k}"]) for k in draw.sample(range(1000), 200)}
+    df = spark.createDataFrame([(k, f"http://x/{k}", html) for k, html in pages.items()], "page_id long, url string, html string")
+    index = warc.write_archives(df, tmp_path.as_uri(), least_bytes=3)
+    records = warc.read_records(index, tmp_path.as_uri(), task_bytes=4000)
+    assert records.select(F.spark_partition_id()).distinct().count() > 5  # tasks follow the archives' bytes
+    first = {html or "": min(k for k, other in pages.items() if (other or "") == (html or "")) for html in pages.values()}
+    for row in records.collect():
+        payload = (pages[row.page_id] or "").encode()
+        target = first[payload.decode()] if len(payload) >= 3 else row.page_id
+        assert row.payload_bytes == len(payload)
+        assert row.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert (row.record_type, row.refers_to) == (("response", None) if target == row.page_id else ("revisit", target))
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://x/\r\nA: b", "same"), (3, None, "same"), (7, "http://y", None), (8, "http://y", ""), (9, "u", "é\r\n\r\n" * 50)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
