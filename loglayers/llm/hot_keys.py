@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: Groups that may be broadcast, at most.
 MOST_HOT = 20_000
 #: Rows that one task can take without delay, so that smaller groups are never split.
-FEW_ROWS = 1000
+FEW_ROWS = 256
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:

@@ -28,6 +28,12 @@ def _numbers(values: np.ndarray) -> Column:
     return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
 
 
+def _dot(values: Column, numbers: np.ndarray) -> Column:
+    """The sum of products with constant numbers; steps that differ in them alone share their compiled code."""
+    products = F.zip_with(values, _numbers(numbers), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def word_evidence(labelled: DataFrame, domains: list[str], text_col: str, domain_col: str, buckets: int) -> np.ndarray:
     """Log probability of each word bucket (column) in each domain (row), from labelled texts."""
     bucket = F.pmod(F.hash("word"), F.lit(buckets)).alias("bucket")
@@ -132,16 +138,15 @@ def fit_rates(
         sums = rated.agg(*[F.sum(F.col("rate") * tokens * share[d]) for d in domains]).first()
         gap = np.array(sums) / total - wanted
         errors.append(float(gap @ gap))
-        stalled = k >= 10 and errors[-11] - errors[-1] < tolerance**2 / 10
+        stalled = k >= 10 and errors[-11] - errors[-1] < tolerance * max(tolerance / 10, errors[-1])
         if np.abs(gap).max() <= tolerance or stalled or k == most_steps:
             break
         # Steps are carried on in their direction, which speeds them up, until the error grows.
         momentum = 1.0 if k and errors[-1] > errors[-2] else momentum
         following = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
-        carry, momentum = F.lit((momentum - 1) / following), following
-        pull = sum((share[d] * F.lit(float(step * gap[d])) for d in domains), F.lit(0.0))
-        rated = rated.withColumn("next", F.greatest(floor, F.col("rate") - pull))
-        rated = rated.withColumn("rate", F.greatest(floor, F.col("next") + carry * (F.col("next") - F.col("stepped"))))
+        carry, momentum = np.array([1.0, (momentum - 1) / following]), following
+        rated = rated.withColumn("next", F.greatest(floor, F.col("rate") - _dot(F.col("membership"), step * gap)))
+        rated = rated.withColumn("rate", F.greatest(floor, _dot(F.array("next", F.col("next") - F.col("stepped")), carry)))
         rated = rated.drop("stepped").withColumnRenamed("next", "stepped")
         if k % steps_a_write == steps_a_write - 1:
             rated = rated.checkpoint()
