@@ -241,9 +241,9 @@ def test_rates_are_the_least_squares_fit_where_targets_cannot_be_met(spark):
     draw = np.random.default_rng(8)
     members, tokens = draw.dirichlet([0.5] * 3, 60), draw.integers(1, 30, 60)
     targets, total, floor = np.array([0.9, 0.05, 0.05]), float(tokens.sum()), 0.6
-    df = spark.createDataFrame([(k, int(n), m.tolist()) for k, (n, m) in enumerate(zip(tokens, members))], "doc_id long, tokens long, membership array<double>")
+    df = spark.createDataFrame([(k, int(n), m.tolist()) for k, (n, m) in enumerate(zip(tokens, members))], "doc_id long, tokens long, membership array<double>").coalesce(1)
     with pytest.warns(UserWarning, match="not met: a .* instead of 0.9"):
-        found = np.array([r.rate for r in mixing.fit_rates(df, dict(zip("abc", targets)), floor, total, tolerance=1e-5).orderBy("doc_id").collect()])
+        found = np.array([r.rate for r in mixing.fit_rates(df, dict(zip("abc", targets)), floor, total, tolerance=3e-4).orderBy("doc_id").collect()])
     rates, effect = np.ones(60), members * tokens[:, None] / total
     for _ in range(200_000):
         rates = np.maximum(floor, rates - 5 * effect @ (rates @ effect - targets))
