@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglayers.operators import amplify, clients, latency, layers, merge, merge_logs, models, quality, reports, sharing, sketches, topk, traffic
+from loglayers.operators import amplify, clients, latency, layers, merge, merge_logs, models, quality, reports, routes, sharing, sketches, topk, traffic
 from loglayers.plans import checks, pipeline
 from loglayers.schemas import LOG_FIELDS
 from loglayers.session import checkpoint_root, new_run_dir, table_root, use_utc
@@ -362,6 +362,23 @@ def amplified_logs_to_reports(spark: SparkSession, tables_dir: str, factor: floa
     return tables["log_across_device_log_details"]
 
 
+def _learned_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the site's routes, publish the table from path to route, and return it."""
+    target = new_version(f"{table_root(spark)}/path_routes")
+    routes.learn_routes(_load(spark, tables_dir, "cleansed_rows")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def site_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site's routes with their paths and requests; the table from path to route is published."""
+    return routes.site_routes(_learned_routes(spark, tables_dir))
+
+
+def common_click_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of routes that many visits share."""
+    return routes.common_click_paths(_load(spark, tables_dir, "cleansed_rows"), _learned_routes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- hand-off and publishing
 
 

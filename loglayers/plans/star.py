@@ -36,7 +36,7 @@ def read_facts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*loads.values()).select(FACT_COLUMNS)
 
 
-def _add_members(rows: DataFrame, root: str, key: str) -> DataFrame:
+def add_members(rows: DataFrame, root: str, key: str) -> DataFrame:
     """Give texts without a key the next free ones, and return the whole member table."""
     spark, text = rows.sparkSession, MEMBER_TEXTS[key]
     known, texts, first = read_members(spark, root, key), rows.select(text).distinct(), 0
@@ -61,6 +61,6 @@ def load_requests(cleansed: DataFrame, root: str, load: str) -> None:
     facts = cleansed
     for key, text in MEMBER_TEXTS.items():
         # Stored member tables are plain inputs, so a text with very many requests is split over tasks.
-        members = _add_members(cleansed, root, key).withColumnRenamed(text, "member")
+        members = add_members(cleansed, root, key).withColumnRenamed(text, "member")
         facts = facts.join(members, F.col(text).eqNullSafe(F.col("member"))).drop(text, "member")
     facts.select(FACT_COLUMNS).write.parquet(new_version(target))

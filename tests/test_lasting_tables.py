@@ -85,7 +85,7 @@ def test_star_load_keeps_keys_and_gives_back_the_texts(spark, cleansed, tmp_path
 
 
 def test_a_stopped_load_is_finished_by_the_next(spark, cleansed, tmp_path, monkeypatch):
-    root, make = f"{tmp_path}/star", star._add_members
+    root, make = f"{tmp_path}/star", star.add_members
 
     def stopping(rows, root, key):
         if key == "agent_key":
@@ -93,7 +93,7 @@ def test_a_stopped_load_is_finished_by_the_next(spark, cleansed, tmp_path, monke
         return make(rows, root, key)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(star, "_add_members", stopping)
+        patch.setattr(star, "add_members", stopping)
         star.load_requests(cleansed, root, "all")
     clients = star.read_members(spark, root, "client_key").count()
     star.load_requests(cleansed, root, "all")
