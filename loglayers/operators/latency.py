@@ -1,4 +1,4 @@
-"""Response times: percentiles per hour, and routes that became slower.
+"""Response times: percentiles per hour, routes that became slower, and requests served at the same time.
 
 Percentiles are exact.  Requests are first counted per distinct time, so what
 one task orders is bounded by the distinct times of an hour or route.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglayers.functions import extract_request, is_blank, log_time, split_log_line
+from loglayers.functions import extract_request, hour_start, is_blank, log_time, split_log_line
 from loglayers.operators.projection import project_once
 from loglayers.schemas import LOG_DDL
 
@@ -83,3 +83,48 @@ def route_latency_regressions(timed_lines: DataFrame, least_requests: int = 30,
         )
         .where(F.col("ratio") >= factor)
     )
+
+
+def peak_requests_in_flight(timed_lines: DataFrame) -> DataFrame:
+    """Per server and hour with a timed request: these requests, and how many were served at once, at most and on average.
+
+    A request is in flight from its log time until its response time has
+    passed, into later hours too.  The server is the log file's name before
+    its first slash.
+
+    Starts and ends are added up inside each server's hour; what is still in
+    flight from earlier hours comes from one summary row per server and hour.
+    """
+    hour_us = 3_600_000_000
+    known = timed_requests(timed_lines).where("time is not null and time_us is not null").select(
+        F.substring_index("log_file", "/", 1).alias("server"),
+        F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', time)").alias("begun"),
+        "time_us",
+        hour_start(F.col("time")).alias("hour_start"),
+    )
+    # Each hour with a request also gets a row at its very start, where earlier requests may be all there is.
+    changes = known.selectExpr(
+        "server",
+        f"""stack(3,
+            begun, 1, 1, hour_start,
+            try_add(begun, time_us), -1, 0, cast(null as timestamp_ntz),
+            begun - pmod(begun, {hour_us}), 0, 0, hour_start) as (at, change, requests, hour_start)""",
+    )
+    moments = changes.where("at is not null").groupBy("server", "at").agg(
+        F.sum("change").alias("change"), F.sum("requests").alias("requests"), F.max("hour_start").alias("hour_start")
+    )
+    hour = Window.partitionBy("server", "hour").orderBy("at")
+    moments = moments.withColumn("hour", F.expr(f"at - pmod(at, {hour_us})")).select(
+        "*",
+        F.sum("change").over(hour.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
+        (F.coalesce(F.lead("at").over(hour) - F.col("hour"), F.lit(hour_us)) - (F.col("at") - F.col("hour"))).alias("lasts"),
+    )
+    hours = moments.groupBy("server", "hour").agg(
+        F.max("hour_start").alias("hour_start"), F.sum("requests").alias("requests"), F.sum("change").alias("change"),
+        F.max("level").alias("peak"), F.sum(F.col("level") * F.col("lasts")).alias("busy_us"),
+    )
+    earlier = F.sum("change").over(Window.partitionBy("server").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    return hours.withColumn("earlier", F.coalesce(earlier, F.lit(0))).where("requests > 0").select(
+        "server", "hour_start", "requests", (F.col("earlier") + F.col("peak")).alias("peak"),
+        (F.col("earlier") + F.col("busy_us") / hour_us).alias("avg_in_flight"),
+    )

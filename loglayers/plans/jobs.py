@@ -190,6 +190,11 @@ def request_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency.request_latency_hourly(_load(spark, tables_dir, "timed_lines"))
 
 
+def peak_requests_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server and hour: how many requests were being served at the same time."""
+    return latency.peak_requests_in_flight(_load(spark, tables_dir, "timed_lines"))
+
+
 def route_latency_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes whose median response time rose by half or more within a week."""
     return latency.route_latency_regressions(_load(spark, tables_dir, "timed_lines"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from loglayers.operators import latency
 from loglayers.plans import pipeline
+from loglayers.sources.tables import load_table
+from tests.conftest import tables_dir
 
 
 def line(time: str, target: str, took: str) -> str:
@@ -51,3 +56,32 @@ def test_latest_review_decides_who_is_removed(spark, tmp_path):
     assert {tuple(r) for r in out.collect()} == {
         ("01-01-2024 01", 1, 1, 0, 0, 2), ("01-01-2024 02", 1, 1, 0, 0, 2), ("01-01-2024 03", 0, 0, 0, 0, 1), ("Na", 1, 0, 0, 1, 0),
     }
+
+
+def in_flight(requests):
+    """Plain count at every start and at each hour's start; ``requests`` hold server, time and microseconds taken."""
+    hours, spans = defaultdict(list), defaultdict(list)
+    for server, time, took in requests:
+        hours[server, time.replace(minute=0, second=0)].append(time)
+        spans[server].append((time, datetime.max if took > 10**16 else time + timedelta(microseconds=took)))
+    for (server, hour), starts in hours.items():
+        end = hour + timedelta(hours=1)
+        near = [(a, b) for a, b in spans[server] if a < end and b > hour]
+        peak = max(sum(a <= moment < b for a, b in near) for moment in {hour, *starts})
+        busy = sum((min(b, end) - max(a, hour)).total_seconds() for a, b in near)
+        yield server, hour, len(starts), peak, pytest.approx(busy / 3600, abs=1e-9)
+
+
+def test_requests_in_flight_cross_hours(spark):
+    took = [("05:00:00", 3_600_000_000), ("05:59:59", 1_000_000), ("05:59:59", 1_000_001), ("06:00:00", 0), ("06:30:00", 9_000_000_000),
+            ("06:30:00", 5), ("08:59:59", 2), ("10:00:00", 2**63 - 1), ("12:00:00", 7)]
+    df = timed(spark, [line(f"01/Jan/2024:{time}", "/", f" {us}") for time, us in took] + [line("01/Jan/2024:07:00:00", "/", " -"), line("-", "/", " 5"), ""])
+    want = in_flight([("edge01", datetime.fromisoformat(f"2024-01-01 {time}"), us) for time, us in took])
+    assert sorted(map(tuple, latency.peak_requests_in_flight(df.union(df)).collect())) == sorted(want, key=lambda row: row[:2])
+
+
+def test_requests_in_flight_match_a_plain_count(spark):
+    lines = load_table(spark, tables_dir("odd"), "timed_lines")
+    known = [(r.log_file.split("/")[0], r.time, r.time_us) for r in latency.timed_requests(lines).collect() if None not in (r.time, r.time_us)]
+    assert known
+    assert sorted(map(tuple, latency.peak_requests_in_flight(lines).collect())) == sorted(in_flight(known), key=lambda row: row[:2])
