@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import gzip
 import math
 import os
 
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from loglayers.operators import amplify
 from loglayers.plans import jobs
+from loglayers.session import table_root
 from loglayers.sources import sinks
+from loglayers.sources.versions import current_version
 from tests.conftest import tables_dir
 
 METHODS = {"GET", "POST", "HEAD"}
@@ -168,3 +171,26 @@ def test_later_generations_stand_in_random_orders(spark, tmp_path):
     files = sorted(name for name in os.listdir(f"{tmp_path}/text") if name.startswith("part-"))
     agents = [line.split()[-1].strip('"') for name in files for line in open(f"{tmp_path}/text/{name}")]
     assert agents == [f"agent-{row.src_row}" for row in sorted(rows)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_random_orders_move_rows_once_and_save_no_copy(spark):
+    grown = spark.range(4000).select((F.col("id") % 4).alias("gen"), F.floor(F.col("id") / 4).alias("src_row"))
+    grown = grown.withColumn("agent", F.concat(F.lit("agent-"), "src_row"))
+    plan = _plan(amplify.shuffle_generations(grown, 1000, seed=3))
+    assert "ExistingRDD" not in plan
+    assert plan.count("agent-") == 1 and plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_shuffled_log_text_is_compressed_and_in_order(spark):
+    rows = sorted(jobs.shuffled_amplified_log(spark, tables_dir("sf0.001")).collect())
+    folder = current_version(spark, f"{table_root(spark)}/shuffled_amplified_log_text").removeprefix("file:")
+    names = sorted(name for name in os.listdir(folder) if name.startswith("part-"))
+    assert all(name.endswith(".txt.gz") for name in names)
+    # Only "\n" ends a line here: other line breaks can stand inside a field.
+    text = [line for name in names for line in gzip.open(f"{folder}/{name}", "rt", encoding="utf-8", newline="\n")]
+    want = sinks.format_log_line(spark.createDataFrame(rows).coalesce(1)).collect()
+    assert [line.removesuffix("\n") for line in text] == [row.line for row in want]
