@@ -194,3 +194,10 @@ def test_shuffled_log_text_is_compressed_and_in_order(spark):
     text = [line for name in names for line in gzip.open(f"{folder}/{name}", "rt", encoding="utf-8", newline="\n")]
     want = sinks.format_log_line(spark.createDataFrame(rows).coalesce(1)).collect()
     assert [line.removesuffix("\n") for line in text] == [row.line for row in want]
+
+
+@pytest.mark.parametrize("strip", [False, True])
+def test_amplifying_shuffles_no_text(spark, strip):
+    seeded = spark.range(2000).select(F.col("id").alias("src_row"), *[F.lit(c).alias(c) for c in amplify.LOG_FIELDS])
+    plan = _plan(amplify.amplify_log(seeded, 7000, seed=3, strip_referrer=strip))
+    assert "partitioning(" not in plan and "SortMergeJoin" not in plan
