@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglayers.functions import is_blank, split_log_line, utc_time
-from loglayers.operators.numbering import dense_row_numbers
+from loglayers.operators.numbering import dense_row_numbers, parts_for_text
 from loglayers.operators.projection import project_once
 from loglayers.operators.quality import first_deliveries
 
@@ -24,7 +24,8 @@ def merge_by_utc_time(access_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = split_log_line(F.col("line"))
     split = project_once(lines, F.col("log_file"), F.col("line_no"), F.col("line"), fields.alias("fields"))
     timed = split.select(utc_time(F.col("fields.time_token"), F.col("fields.zone_token")).alias("utc_time"), "log_file", "line_no", "line")
-    numbered = dense_row_numbers(timed, ["utc_time", "log_file", "line_no"], id_col="number")
+    parts = parts_for_text(access_lines, "line")
+    numbered = dense_row_numbers(timed, ["utc_time", "log_file", "line_no"], id_col="number", num_partitions=parts)
     untimed = numbered.where(F.col("utc_time").isNull()).select("log_file", "line_no", "line")
     merged = numbered.where(F.col("utc_time").isNotNull()).withColumn("day", F.to_date("utc_time"))
     # One row per calendar day: a few million at most, whatever the log's size.

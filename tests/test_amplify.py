@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglayers.operators import amplify
+from loglayers.operators import amplify, numbering
 from loglayers.plans import jobs
 from loglayers.session import table_root
 from loglayers.sources import sinks
@@ -211,3 +211,9 @@ def test_amplified_log_is_appended_as_compressed_text(spark, job, name):
     files = [f"{folder}/{f}" for f in set(os.listdir(folder)) - earlier if f.startswith("part-")]
     assert files and all(f.endswith(".txt.gz") for f in files)
     assert sorted(spark.read.text(files, lineSep="\n").collect()) == sorted(sinks.format_log_line(rows).collect())
+
+
+def test_parts_for_sorting_grow_with_the_text(spark):
+    lines = spark.range(1000).select(F.repeat(F.lit("x"), 2**20).alias("line"))
+    assert numbering.parts_for_text(lines.limit(1), "line") == 8
+    assert numbering.parts_for_text(lines, "line") == 16
