@@ -6,7 +6,9 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from loglayers.functions import logline
 from loglayers.operators import quality
 from loglayers.sources.logs import parse_access_lines
 from loglayers.sources.tables import load_table
@@ -167,3 +169,13 @@ def test_server_health_hourly(spark, table_set):
         for r in quality.server_health_hourly(parse_access_lines(lines)).collect()
     }
     assert got == {k: (v[0], v[1], len(v[2]), v[1] / v[0]) for k, v in want.items()}
+
+
+def test_open_quote_is_found_at_every_line_end(spark):
+    # Lines made up for the test: a quote left open before each kind of line end, and near misses.
+    starts, ends = ["", "a ", 'a "b c" ', "abc", 'é "x" '], ["", "\n", "\r\n", "\r", "\u0085", " ", "\n\n", " "]
+    lines = [(f'{start}"{end}',) for start in starts for end in ends] + [("",), ("a b",), (None,)]
+    df = spark.createDataFrame(lines, "line string")
+    whole = F.when(F.col("line").rlike(r'(^| )"$'), F.regexp_replace("line", logline._QUOTED_FIELD_PARTS, '$1"$2"')).otherwise(F.col("line"))
+    for row in df.select("line", logline.close_open_quote(F.col("line")).alias("got"), whole.alias("want")).collect():
+        assert row.got == row.want, repr(row.line)
