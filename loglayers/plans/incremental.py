@@ -35,8 +35,8 @@ def _holds(bitmap: Column, position: Column) -> Column:
 def append_new_lines(lines: DataFrame, table_path: str) -> int:
     """Append to the raw table at ``table_path`` the file lines it does not hold yet, each at its first arrival.
 
-    ``lines`` are all lines shipped up to now; of these, the run reads those
-    shipped at or after the latest arrival that an earlier run has loaded.
+    ``lines`` are all lines shipped up to now; of each file, the run takes those
+    shipped at or after the file's latest arrival that an earlier run has loaded.
     Row ids go on from the largest one.  Run one load at a time.  Returns the
     number of rows appended.
     """
@@ -45,10 +45,9 @@ def append_new_lines(lines: DataFrame, table_path: str) -> int:
     earlier, first_id = finished_versions(spark, table_path), 0
     loaded = spark.read.parquet(*[f"{run}/loaded" for run in earlier]) if earlier else None
     if loaded is not None:
-        last = loaded.agg(F.max("shipped_until").alias("shipped"), F.max("next_id").alias("next_id")).first()
-        first_id = last["next_id"] or 0
-        if last["shipped"] is not None:
-            lines = lines.where(F.col("shipped_at") >= F.lit(last["shipped"]))
+        first_id = loaded.agg(F.max("next_id")).first()[0] or 0
+        latest = loaded.groupBy("log_file").agg(F.max("shipped_until").alias("latest"))
+        lines = lines.join(F.broadcast(latest), "log_file", "left").where("latest is null or shipped_at >= latest").drop("latest")
     block, position = F.expr(f"line_no div {BLOCK_LINES}"), F.pmod("line_no", F.lit(BLOCK_LINES)).cast("int")
     fresh = first_deliveries(lines).withColumn("block", block)
     if loaded is not None:
