@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,23 @@ def test_edge_line_reasons(spark):
     assert got == want
 
 
+def test_fields_are_counted_only_where_the_split_leaves_doubt(spark, monkeypatch):
+    monkeypatch.setattr(quality, "field_count", lambda _: F.raise_error(F.lit("counted")).cast("int"))
+    reasons = [r.reason for r in quality.validate_lines(_lines_frame(spark, [EDGE_LINES[0], "  "])).collect()]
+    assert reasons == [None, "blank"]
+
+
+def test_short_lines_are_those_with_fewer_than_ten_fields(spark):
+    # Lines made up for the test: quotes and backslashes in odd places, about ten fields.
+    draw = random.Random(3)
+    parts = [" ", " ", " x", ' "', '" ', '"', "\\", '\\"', "\n", ' "c d"', ' ""', " -"]
+    lines = ["".join(draw.choices(parts if k % 2 else [p for p in parts if "\\" not in p], k=draw.randint(8, 30))) for k in range(20_000)]
+    checked = quality.validate_lines(_lines_frame(spark, lines)).where(~logline.is_blank(F.col("line")))
+    short = F.coalesce(F.col("reason") == "short", F.lit(False))
+    found = checked.groupBy(short.alias("short"), (quality.field_count(F.col("line")) < 10).alias("few")).count().collect()
+    assert {(r.short, r.few) for r in found} == {(True, True), (False, False)}
+
+
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 def test_late_lines_and_utc_hours(spark, table_set):
     lines = load_table(spark, tables_dir(table_set), "access_lines")
