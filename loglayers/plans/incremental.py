incremental_raw_append: split each new line once, count rows while writing them

Symptom: every load split all its new lines into fields twice, and joined and read the numbered rows once more only to count them.
Evidence: dealing rows out by range computes them once to find the ranges and once to move them; the split stood before that step, and both stages took about 6 task seconds in each of five loads over 2 million lines.
Fix: number the lines first and split them while the rows are written; count the rows in that same write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1771 -> 1339 s, shuffle 4.75 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6778 -> 5082 s, shuffle 29.14 -> 27.77 GB, spill 0.00 -> 0.00 GB, read 28.13 -> 28.13 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1785 -> 1198 s, shuffle 4.75 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,9 +10,10 @@ and the next one takes its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loglayers.functions import is_blank
 from loglayers.operators.layers import raw_layer
 from loglayers.operators.numbering import dense_row_numbers
 from loglayers.operators.quality import first_deliveries
@@ -54,11 +55,12 @@ def append_new_lines(lines: DataFrame, table_path: str) -> int:
         known = loaded.groupBy("log_file", "block").agg(F.bitmap_or_agg("lines").alias("lines"))
         fresh = fresh.join(known, ["log_file", "block"], "left").where(F.col("lines").isNull() | ~_holds(F.col("lines"), position)).drop("lines")
     fresh = fresh.checkpoint()
-    raw = raw_layer(parse_access_lines(fresh), keep=["log_file", "line_no"]).drop("row_id")
-    numbered = dense_row_numbers(raw, ["log_file", "line_no"], id_col="row_id", first_id=first_id)
-    added = numbered.count()
-    run = new_version(table_path)
-    numbered.select(*INCREMENTAL_COLUMNS).write.parquet(f"{run}/rows")
+    # Numbered before they are split: dealing rows out by range computes them twice.
+    numbered = dense_row_numbers(fresh.where(~is_blank(F.col("line"))), ["log_file", "line_no"], id_col="row_id", first_id=first_id)
+    raw = raw_layer(parse_access_lines(numbered, keep=["row_id"]), id_col="row_id", keep=["log_file", "line_no"])
+    run, written = new_version(table_path), Observation()
+    raw.select(*INCREMENTAL_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{run}/rows")
+    added = written.get["rows"]
     bits = fresh.groupBy("log_file", "block").agg(
         F.bitmap_construct_agg(position).alias("lines"), F.max("shipped_at").alias("shipped_until"), F.lit(first_id + added).alias("next_id")
     )

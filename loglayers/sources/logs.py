@@ -11,13 +11,13 @@ __all__ = ["parse_access_lines", "parse_lines", "read_log_files", "read_log_line
 from loglayers.schemas import LOG_FIELDS
 
 
-def parse_access_lines(access_lines: DataFrame) -> DataFrame:
+def parse_access_lines(access_lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Shipped lines split into the ten log fields.
 
     One row per non-blank line, copies included, carrying ``log_file``,
-    ``line_no`` and ``shipped_at`` through unchanged.
+    ``line_no``, ``shipped_at`` and the ``keep`` columns through unchanged.
     """
-    return parse_lines(access_lines, "line", keep=["log_file", "line_no", "shipped_at"])
+    return parse_lines(access_lines, "line", keep=["log_file", "line_no", "shipped_at", *(keep or [])])
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
